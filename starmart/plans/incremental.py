@@ -260,3 +260,65 @@ def edit_customer_where(spark: SparkSession, folder: str) -> DataFrame:
 
 def customer_name_search(spark: SparkSession, folder: str, text: str = "OVA") -> DataFrame:
     return name_search(read_sources(spark, folder)["shoppers"], text)
+
+
+# ------------------------------------------------------------ reference SQL
+
+INCREMENTAL_DIM_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,
+       m.model_id AS brand_id, c.category_id, p.model_year, p.product_name, m.model_name AS brand_name,
+       c.category_name, TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM products p LEFT JOIN product_models m ON p.model_id = m.model_id
+LEFT JOIN categories c ON p.category_id = c.category_id
+"""
+
+INCREMENTAL_DIM_QUARTER_SQL = """
+WITH q AS (SELECT DISTINCT CAST(CASE WHEN month(order_date) <= 3 THEN 1 WHEN month(order_date) <= 6 THEN 2
+                                     WHEN month(order_date) <= 9 THEN 3 ELSE 4 END AS INTEGER) AS quarter,
+                           CAST(year(order_date) AS INTEGER) AS year
+           FROM order_headers)
+SELECT CAST(row_number() OVER (ORDER BY year NULLS FIRST, quarter) AS BIGINT) AS date_key, quarter, year FROM q
+"""
+
+INCREMENTAL_DIM_QUARTER_RERUN_SQL = INCREMENTAL_DIM_QUARTER_SQL
+
+QUARTERS_SORTED_BY_YEAR_SQL = INCREMENTAL_DIM_QUARTER_SQL + " ORDER BY year NULLS FIRST"
+
+INCREMENTAL_FACT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+s AS (SELECT DISTINCT customer_id FROM shoppers),
+ck AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS k FROM s),
+pk AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS k FROM products),
+h AS (SELECT order_id, customer_id,
+             CASE WHEN month(order_date) <= 3 THEN 1 WHEN month(order_date) <= 6 THEN 2
+                  WHEN month(order_date) <= 9 THEN 3 ELSE 4 END AS quarter,
+             year(order_date) AS year FROM order_headers),
+q AS (SELECT DISTINCT quarter, year FROM h),
+qk AS (SELECT quarter, year, row_number() OVER (ORDER BY year NULLS FIRST, quarter) AS k FROM q)
+SELECT CAST(pk.k AS BIGINT) AS product_key, CAST(ck.k AS BIGINT) AS customer_key, CAST(qk.k AS BIGINT) AS date_key,
+       CAST(sum(l.quantity) AS BIGINT) AS total_quantity, TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM lines l JOIN h ON l.order_id = h.order_id
+JOIN ck ON h.customer_id = ck.customer_id
+JOIN pk ON l.product_id = pk.product_id
+JOIN qk ON h.quarter = qk.quarter AND h.year = qk.year
+GROUP BY 1, 2, 3
+"""
+
+ORDER_QUARTERS_SQL = """
+SELECT order_id,
+       CAST(CASE WHEN month(order_date) <= 3 THEN 1 WHEN month(order_date) <= 6 THEN 2
+                 WHEN month(order_date) <= 9 THEN 3 ELSE 4 END AS INTEGER) AS quarter,
+       CAST(year(order_date) AS INTEGER) AS year
+FROM order_headers
+"""
+
+EDIT_CUSTOMER_WHERE_SQL = """
+SELECT customer_id, territory_id, first_name,
+       CASE WHEN customer_id = (SELECT min(customer_id) FROM shoppers) THEN 'Hello' ELSE last_name END AS last_name,
+       phone, email, street, city, state, zip_code, modified_at
+FROM shoppers
+"""
+
+CUSTOMER_NAME_SEARCH_SQL = """
+SELECT DISTINCT customer_id, last_name FROM shoppers WHERE contains(lower(last_name), lower('OVA'))
+"""

@@ -95,3 +95,31 @@ def approx_distinct_shoppers_by_territory_month(spark: SparkSession, folder: str
 
 def category_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy_paths(read_sources(spark, folder))
+
+
+# ------------------------------------------------------------ reference SQL
+# The approximate count is checked against this exact one within 5%.
+
+APPROX_DISTINCT_SHOPPERS_EXACT_SQL = """
+SELECT CAST(territory_id AS INTEGER) AS territory_id, CAST(year(order_date) AS INTEGER) AS year,
+       CAST(month(order_date) AS INTEGER) AS month, CAST(count(DISTINCT customer_id) AS DOUBLE) AS approx_customers
+FROM order_headers WHERE order_date IS NOT NULL AND territory_id IS NOT NULL GROUP BY 1, 2, 3
+"""
+
+CATEGORY_HIERARCHY_PATHS_SQL = """
+WITH RECURSIVE walk(category_id, cur, parent, path, depth, seen, broken) AS (
+  SELECT category_id, category_id, parent_id, category_name, 0, [category_id], false FROM categories
+  UNION ALL
+  SELECT w.category_id, c.category_id, c.parent_id, c.category_name || ' > ' || w.path, w.depth + 1,
+         list_append(w.seen, c.category_id), list_contains(w.seen, c.category_id)
+  FROM walk w JOIN categories c ON c.category_id = w.parent
+  WHERE w.parent IS NOT NULL AND NOT w.broken),
+ends AS (SELECT category_id, cur, path, depth, parent, broken FROM walk
+         WHERE parent IS NULL OR broken OR parent NOT IN (SELECT category_id FROM categories))
+SELECT c.category_id,
+       CAST(CASE WHEN e.parent IS NULL AND NOT e.broken THEN e.cur END AS INTEGER) AS top_id,
+       CAST(CASE WHEN e.parent IS NULL AND NOT e.broken THEN e.depth END AS INTEGER) AS depth,
+       CASE WHEN e.parent IS NULL AND NOT e.broken THEN e.path END AS path
+FROM categories c LEFT JOIN (SELECT * FROM ends QUALIFY row_number() OVER (PARTITION BY category_id ORDER BY depth) = 1) e
+  ON c.category_id = e.category_id
+"""

@@ -226,3 +226,69 @@ def refresh_retail_mart(spark: SparkSession, folder: str) -> DataFrame:
     ctx = _context(spark, "refresh_retail_mart")
     refresh(ctx, read_sources(spark, folder))
     return table_counts(ctx, (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_REPORTS))
+
+
+# ------------------------------------------------------------ reference SQL
+
+RETAIL_DIM_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,
+       m.model_id AS brand_id, c.category_id, p.product_name, CAST(p.model_year AS VARCHAR) AS model_year,
+       c.category_name, m.model_name AS brand_name, TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM products p JOIN categories c ON p.category_id = c.category_id
+JOIN product_models m ON p.model_id = m.model_id
+"""
+
+RETAIL_DIM_CUSTOMER_SQL = """
+WITH s AS (SELECT DISTINCT * FROM shoppers)
+SELECT CAST(row_number() OVER (ORDER BY customer_id) AS BIGINT) AS customer_key, customer_id,
+       first_name || ' ' || last_name AS full_name, phone, email, city,
+       TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM s
+"""
+
+RETAIL_DIM_QUARTER_SQL = """
+WITH q AS (SELECT DISTINCT CAST(year(order_date) AS INTEGER) AS year, CAST(quarter(order_date) AS INTEGER) AS quarter
+           FROM order_headers)
+SELECT CAST(row_number() OVER (ORDER BY year NULLS FIRST, quarter NULLS FIRST) AS BIGINT) AS date_key, year, quarter
+FROM q
+"""
+
+RETAIL_FACT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+s AS (SELECT DISTINCT * FROM shoppers),
+ck AS (SELECT customer_id, row_number() OVER (ORDER BY customer_id) AS k FROM s),
+prod AS (SELECT p.product_id FROM products p JOIN categories c ON p.category_id = c.category_id
+         JOIN product_models m ON p.model_id = m.model_id),
+pk AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS k FROM prod),
+rows AS (SELECT pk.k AS product_key, ck.k AS customer_key, CAST(year(h.order_date) AS INTEGER) AS year,
+                CAST(quarter(h.order_date) AS INTEGER) AS quarter, l.order_id,
+                l.quantity * l.unit_price * (1 - l.discount) AS net, CAST(round(l.unit_price * 10000) AS HUGEINT) AS price_units
+         FROM lines l JOIN order_headers h ON l.order_id = h.order_id
+         JOIN ck ON h.customer_id = ck.customer_id
+         JOIN pk ON l.product_id = pk.product_id),
+cells AS (SELECT product_key, customer_key, year, quarter, count(DISTINCT order_id) AS total_orders,
+                 sum(net) AS net, sum(price_units) AS price_units, count(*) AS cnt
+          FROM rows GROUP BY 1, 2, 3, 4)
+SELECT CAST(product_key AS BIGINT) AS product_key, CAST(customer_key AS BIGINT) AS customer_key, year, quarter,
+       CAST(total_orders AS BIGINT) AS total_orders, CAST(trunc(net) AS BIGINT) AS total_sales_amount,
+       CAST(1 AS BIGINT) AS num_customers, CAST(1 AS BIGINT) AS num_products_sold,
+       CAST((2 * price_units + 10000 * cnt) // (20000 * cnt) AS DECIMAL(18,0)) AS average_price,
+       TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM cells
+"""
+
+RETAIL_FACT_RERUN_SQL = RETAIL_FACT_SQL
+
+REFRESH_RETAIL_MART_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+s AS (SELECT DISTINCT customer_id FROM shoppers),
+prod AS (SELECT p.product_id FROM products p JOIN categories c ON p.category_id = c.category_id
+         JOIN product_models m ON p.model_id = m.model_id),
+cells AS (SELECT DISTINCT l.product_id, h.customer_id, year(h.order_date) AS y, quarter(h.order_date) AS q
+          FROM lines l JOIN order_headers h ON l.order_id = h.order_id
+          JOIN s ON h.customer_id = s.customer_id JOIN prod ON l.product_id = prod.product_id)
+SELECT 'dim_product' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM prod
+UNION ALL SELECT 'dim_customer', CAST(count(*) AS BIGINT) FROM s
+UNION ALL SELECT 'dim_date', CAST(count(*) AS BIGINT) FROM (SELECT DISTINCT year(order_date), quarter(order_date) FROM order_headers)
+UNION ALL SELECT 'fact_reports', CAST(count(*) AS BIGINT) FROM cells
+"""

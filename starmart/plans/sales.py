@@ -375,3 +375,129 @@ def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly quantity and amount per top category."""
     return by_category_month(read_sources(spark, folder))
 
+
+
+# ------------------------------------------------------------ reference SQL
+# Plain-SQL statements of what the jobs above return at the default load
+# time, for DuckDB over the source tables registered as views by name.
+
+SALES_DIM_PRODUCT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key,
+       p.product_id, p.product_name, p.product_number, p.color, p.standard_cost, p.list_price,
+       p.size, p.weight, top.category_id AS category_id, p.model_id,
+       TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM products p
+JOIN categories sub ON p.category_id = sub.category_id
+JOIN categories top ON sub.parent_id = top.category_id
+"""
+
+SALES_DIM_TERRITORY_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY territory_id) AS BIGINT) AS territory_key,
+       territory_id, territory_name, country_code AS country_region_code, territory_group,
+       sales_ytd AS sales, cost_ytd AS cost, TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM territories
+"""
+
+SALES_DIM_DATE_SQL = """
+WITH b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_headers),
+days AS (SELECT CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 1 DAY)) AS DATE) AS d
+         FROM b WHERE lo IS NOT NULL)
+SELECT CAST(year(d) * 10000 + month(d) * 100 + day(d) AS INTEGER) AS date_key, d AS date_value,
+       CAST(quarter(d) AS INTEGER) AS quarter
+FROM days
+"""
+
+SALES_FACT_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+kept AS (SELECT p.product_id FROM products p
+         JOIN categories sub ON p.category_id = sub.category_id
+         JOIN categories top ON sub.parent_id = top.category_id),
+pk AS (SELECT product_id, row_number() OVER (ORDER BY product_id) AS product_key FROM kept),
+tk AS (SELECT territory_id, row_number() OVER (ORDER BY territory_id) AS territory_key FROM territories)
+SELECT CAST(tk.territory_key AS BIGINT) AS territory_key, CAST(pk.product_key AS BIGINT) AS product_key,
+       CAST(year(h.order_date) * 10000 + month(h.order_date) * 100 + day(h.order_date) AS INTEGER) AS date_key,
+       CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(l.line_total) AS DECIMAL(19,4)) AS total_amount,
+       TIMESTAMP '2025-02-01 00:00:00' AS load_time
+FROM lines l
+JOIN order_headers h ON l.order_id = h.order_id
+JOIN tk ON h.territory_id = tk.territory_id
+JOIN pk ON l.product_id = pk.product_id
+WHERE h.order_date IS NOT NULL
+GROUP BY 1, 2, 3
+"""
+
+REFRESH_SALES_MART_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+kept AS (SELECT p.product_id FROM products p
+         JOIN categories sub ON p.category_id = sub.category_id
+         JOIN categories top ON sub.parent_id = top.category_id),
+b AS (SELECT min(CAST(order_date AS DATE)) AS lo, max(CAST(order_date AS DATE)) AS hi FROM order_headers),
+cells AS (SELECT DISTINCT h.territory_id, l.product_id, CAST(h.order_date AS DATE) AS d
+          FROM lines l JOIN order_headers h ON l.order_id = h.order_id
+          JOIN territories t ON h.territory_id = t.territory_id
+          JOIN kept k ON l.product_id = k.product_id
+          WHERE h.order_date IS NOT NULL)
+SELECT 'dim_product' AS table_name, CAST(count(*) AS BIGINT) AS row_count FROM kept
+UNION ALL SELECT 'dim_territory', CAST(count(*) AS BIGINT) FROM territories
+UNION ALL SELECT 'dim_date', CAST(coalesce(max(datediff('day', lo, hi)) + 1, 0) AS BIGINT) FROM b
+UNION ALL SELECT 'fact_sales', CAST(count(*) AS BIGINT) FROM cells
+"""
+
+SALES_DROPPED_LINES_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, line_no, product_id FROM order_lines),
+kept AS (SELECT p.product_id FROM products p
+         JOIN categories sub ON p.category_id = sub.category_id
+         JOIN categories top ON sub.parent_id = top.category_id),
+r AS (
+  SELECT l.order_id, l.line_no, l.product_id,
+         CASE WHEN h.order_id IS NULL THEN 'no_header'
+              WHEN h.order_date IS NULL THEN 'no_order_date'
+              WHEN t.territory_id IS NULL THEN 'no_territory'
+              WHEN p.product_id IS NULL THEN 'no_product'
+              WHEN k.product_id IS NULL THEN 'product_dropped' END AS reason
+  FROM lines l
+  LEFT JOIN order_headers h ON l.order_id = h.order_id
+  LEFT JOIN territories t ON h.territory_id = t.territory_id
+  LEFT JOIN products p ON l.product_id = p.product_id
+  LEFT JOIN kept k ON l.product_id = k.product_id)
+SELECT * FROM r WHERE reason IS NOT NULL
+"""
+
+SALES_FACT_CONTROL_TOTALS_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+kept AS (SELECT p.product_id FROM products p
+         JOIN categories sub ON p.category_id = sub.category_id
+         JOIN categories top ON sub.parent_id = top.category_id),
+dated AS (SELECT l.*, h.territory_id,
+                 CAST(year(h.order_date) * 10000 + month(h.order_date) * 100 + day(h.order_date) AS INTEGER) AS date_key
+          FROM lines l JOIN order_headers h ON l.order_id = h.order_id WHERE h.order_date IS NOT NULL),
+src AS (SELECT date_key, CAST(sum(quantity) AS BIGINT) AS source_quantity,
+               CAST(sum(line_total) AS DECIMAL(38,6)) AS source_amount FROM dated GROUP BY date_key),
+cells AS (SELECT d.date_key, sum(d.quantity) AS q, CAST(sum(d.line_total) AS DECIMAL(19,4)) AS a
+          FROM dated d JOIN territories t ON d.territory_id = t.territory_id
+          JOIN kept k ON d.product_id = k.product_id
+          GROUP BY d.territory_id, d.product_id, d.date_key),
+loaded AS (SELECT date_key, sum(q) AS q, sum(a) AS a FROM cells GROUP BY date_key)
+SELECT s.date_key, s.source_quantity, s.source_amount,
+       CAST(coalesce(l.q, 0) AS BIGINT) AS loaded_quantity,
+       CAST(coalesce(l.a, 0) AS DECIMAL(29,4)) AS loaded_amount
+FROM src s LEFT JOIN loaded l ON s.date_key = l.date_key
+"""
+
+SALES_BY_CATEGORY_MONTH_SQL = """
+WITH lines AS (SELECT DISTINCT * FROM order_lines),
+kept AS (SELECT p.product_id, top.category_id, top.category_name FROM products p
+         JOIN categories sub ON p.category_id = sub.category_id
+         JOIN categories top ON sub.parent_id = top.category_id)
+SELECT k.category_id, k.category_name, CAST(year(h.order_date) AS INTEGER) AS year,
+       CAST(month(h.order_date) AS INTEGER) AS month,
+       CAST(sum(l.quantity) AS BIGINT) AS total_quantity,
+       CAST(sum(l.line_total) AS DECIMAL(38,6)) AS total_amount
+FROM lines l
+JOIN order_headers h ON l.order_id = h.order_id
+JOIN territories t ON h.territory_id = t.territory_id
+JOIN kept k ON l.product_id = k.product_id
+WHERE h.order_date IS NOT NULL
+GROUP BY 1, 2, 3, 4
+"""
