@@ -1,0 +1,59 @@
+"""Keyed change logs written by streaming micro-batches.
+
+A micro-batch writes only the rows it changed, under ``batch_id=<n>``, and
+overwrites that one folder when the batch is replayed after a restart, so a
+replay never duplicates rows.  The table's current state is the newest row
+per key over all batches.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from starmart.sources.warehouse import Warehouse
+
+
+def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
+    """A source table as a stream of Parquet files with a declared schema.
+
+    A table stored as a directory is streamed as that directory; a table
+    stored as one file is picked out of its folder by name.
+    """
+    reader = spark.readStream.schema(ddl)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = f"{folder.rstrip('/')}/{table}.parquet"
+    wh = Warehouse(spark, folder)
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if wh.exists(path) and fs.getFileStatus(fs_path).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
+    """Write one micro-batch's changed rows; a replay overwrites them."""
+    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+
+
+def read_latest(
+    spark: SparkSession, path: str, keys: Sequence[str], ddl: str, before: int | None = None
+) -> DataFrame:
+    """The newest row per key over the batches written so far (or those
+    before batch ``before``).  Keys compare null-safely, as grouping does."""
+    empty = spark.createDataFrame([], ddl)
+    if not Warehouse(spark, path).exists(path):
+        return empty
+    schema = T.StructType(list(empty.schema.fields) + [T.StructField("batch_id", T.LongType())])
+    log = spark.read.schema(schema).option("basePath", path).parquet(path)
+    if before is not None:
+        log = log.where(F.col("batch_id") < before)
+    others = [c for c in empty.columns if c not in keys]
+    latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
+    return latest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(
+        *empty.columns
+    )
