@@ -74,6 +74,9 @@ def upsert(
     keep = {k for k in keys} | ({surrogate} if surrogate else set()) | ({load_time_col} if load_time_col else set())
     attrs = [c for c in columns if c not in keep]
     src = source.select(*keys, *attrs)
+    if surrogate:
+        # Dimension sources may repeat a row exactly; a copy is one row.
+        src = src.distinct()
 
     # Existing rows, overwritten where the source matches.  The choice is by
     # a presence flag, not coalesce, so a matched NULL replaces the old value.
@@ -105,6 +108,8 @@ def insert_missing(
     columns = target.columns
     src_cols = [c for c in columns if c != surrogate and c != load_time_col]
     src = source.select(*src_cols)
+    if surrogate:
+        src = src.distinct()
     existing = target.withColumn(AFFECTED, F.lit(False))
     return existing.unionByName(_new_rows(src, target, keys, columns, surrogate, load_time_col, load_time, order_by))
 

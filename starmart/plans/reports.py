@@ -7,23 +7,27 @@ from pyspark.sql import functions as F
 
 from starmart.sources.reader import Sources, read_sources
 
-# Relative standard deviation asked of the HyperLogLog++ sketch.  One
-# percent keeps every estimate well inside a 5% error band.
-APPROX_RSD = 0.01
+# Size of the HLL sketch: 2^14 buckets give a relative standard error of
+# about 0.8%, so a 5% error band is over six standard errors wide.  Small
+# groups stay in the sketch's exact list mode.
+HLL_LG_K = 14
 
 
 def approx_shoppers(src: Sources) -> DataFrame:
     """Estimated distinct ordering customers per order territory and month.
 
-    Each task keeps one fixed-size sketch per group, so the estimate costs
-    the same memory for a hot territory as for a quiet one.
+    Each task keeps one bounded sketch per group, so the estimate costs
+    the same memory for a hot territory as for a quiet one, and sketches
+    merge across tasks (and across months, for roll-ups) without rescanning.
     """
     h = src["order_headers"].where(F.col("order_date").isNotNull() & F.col("territory_id").isNotNull())
     return h.groupBy(
         F.col("territory_id").cast("int").alias("territory_id"),
         F.year("order_date").cast("int").alias("year"),
         F.month("order_date").cast("int").alias("month"),
-    ).agg(F.approx_count_distinct("customer_id", APPROX_RSD).cast("double").alias("approx_customers"))
+    ).agg(
+        F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", HLL_LG_K)).cast("double").alias("approx_customers")
+    )
 
 
 def hierarchy_paths(src: Sources, checkpoint_every: int = 8) -> DataFrame:
