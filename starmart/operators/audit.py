@@ -9,13 +9,15 @@ status, UTC start and end times and rows affected.
 
 from __future__ import annotations
 
+import json
+import uuid
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
+from starmart.sources import files
 from starmart.sources.warehouse import utc_now
 
 RUNNING, COMPLETED, FAILED = "Running", "Completed", "Failed"
@@ -24,6 +26,9 @@ _EVENT_DDL = (
     "run_id string, table_name string, status string, start_time timestamp_ntz, "
     "end_time timestamp_ntz, rows_affected bigint, event_time timestamp_ntz, event_seq int"
 )
+# Timestamps in event files, written by Python and parsed by Spark.
+_TS = "%Y-%m-%dT%H:%M:%S.%f"
+_TS_SPARK = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 AUDIT_DDL = (
     "run_id string, table_name string, status string, start_time timestamp_ntz, "
     "end_time timestamp_ntz, rows_affected bigint"
@@ -45,8 +50,19 @@ class AuditLog:
         self.path = path.rstrip("/")
 
     def _append(self, entry: AuditEntry, status: str, end: datetime | None, rows: int | None, seq: int) -> None:
-        row = (entry.run_id, entry.table_name, status, entry.start_time, end, rows, utc_now(), seq)
-        self.spark.createDataFrame([row], _EVENT_DDL).coalesce(1).write.mode("append").parquet(self.path)
+        now = utc_now()
+        event = {
+            "run_id": entry.run_id,
+            "table_name": entry.table_name,
+            "status": status,
+            "start_time": entry.start_time.strftime(_TS),
+            "end_time": end.strftime(_TS) if end else None,
+            "rows_affected": rows,
+            "event_time": now.strftime(_TS),
+            "event_seq": seq,
+        }
+        name = f"{now:%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}.json"
+        files.write_text(self.spark, self.path, name, json.dumps(event) + "\n")
 
     def start(self, run_id: str, table_name: str) -> AuditEntry:
         entry = AuditEntry(run_id, table_name, utc_now())
@@ -59,14 +75,9 @@ class AuditLog:
 
     def view(self) -> DataFrame:
         """One row per load: its latest status, times and rows affected."""
-        from starmart.sources.warehouse import Warehouse
-
-        if not Warehouse(self.spark, self.path).exists(self.path):
-            return self.spark.createDataFrame([], AUDIT_DDL)
-        try:
-            events = self.spark.read.schema(_EVENT_DDL).parquet(self.path)
-        except AnalysisException:
+        if not files.list_names(self.spark, self.path):
             return self.spark.createDataFrame([], AUDIT_DDL)
+        events = self.spark.read.schema(_EVENT_DDL).option("timestampNTZFormat", _TS_SPARK).json(self.path)
         latest = events.groupBy("run_id", "table_name", "start_time").agg(
             F.max_by(F.struct("status", "end_time", "rows_affected"), F.struct("event_seq", "event_time")).alias("e")
         )

@@ -73,6 +73,48 @@ def rule_counts(df: DataFrame, required: Sequence[str], max_lengths: Mapping[str
     return {k: int(v) for k, v in row.asDict().items() if v}
 
 
+def violation_summary(
+    rows: DataFrame,
+    required: Sequence[str],
+    max_lengths: Mapping[str, int],
+    keyed: DataFrame | None = None,
+    keys: Sequence[str] = (),
+) -> DataFrame:
+    """One small DataFrame of (rule, rows breaking it): required values,
+    text lengths, and business keys carrying two different rows in
+    ``keyed``; the rule ``rows`` carries the row count.  Both parts are
+    computed by one Spark job."""
+    aggs = [F.sum(F.col(c).isNull().cast("long")).alias(f"null:{c}") for c in required]
+    aggs += [F.sum((~length_rule(c, n)).cast("long")).alias(f"length:{c}") for c, n in max_lengths.items()]
+    aggs.append(F.count(F.lit(1)).alias("rows"))
+    parts = []
+    if aggs:
+        cells = F.array(*[F.struct(F.lit(a).alias("rule"), F.coalesce(F.col(f"`{a}`"), F.lit(0)).alias("n"))
+                          for a in [f"null:{c}" for c in required] + [f"length:{c}" for c in max_lengths] + ["rows"]])
+        parts.append(rows.agg(*aggs).select(F.explode(cells).alias("r")).select("r.rule", "r.n"))
+    if keyed is not None and keys:
+        conflicts = conflict_rows(keyed, keys).agg(F.count(F.lit(1)).alias("n"))
+        parts.append(conflicts.select(F.lit("conflicting key").alias("rule"), F.col("n").cast("long")))
+    if not parts:
+        return rows.sparkSession.createDataFrame([], "rule string, n long")
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def conflict_rows(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Keys whose rows are not all identical, found with one shuffle: the
+    smallest and largest whole row per key differ exactly when the key
+    carries two different rows.  Partial aggregation keeps a hot key cheap."""
+    present = df
+    for k in keys:
+        present = present.where(F.col(k).isNotNull())
+    row = F.struct(*[F.col(c) for c in df.columns])
+    spread = present.groupBy(*keys).agg(F.min(row).alias("_lo"), F.max(row).alias("_hi"))
+    return spread.where(~F.col("_lo").eqNullSafe(F.col("_hi"))).select(*keys)
+
+
 def conflicting_keys(df: DataFrame, keys: Sequence[str]) -> int:
     """Number of business keys that carry two or more different rows.
 

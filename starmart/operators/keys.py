@@ -17,7 +17,9 @@ ranking exactly.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
@@ -27,6 +29,22 @@ from pyspark.sql import types as T
 # A bucket of this many rows is sorted comfortably inside one task.
 ROWS_PER_BUCKET = 1_000_000
 
+# An upper bound on the rows a load will number, when the caller knows one
+# (for example from a check that already scanned the source).
+_ROW_BOUND: ContextVar[int | None] = ContextVar("row_bound", default=None)
+
+
+@contextmanager
+def row_bound(n: int | None) -> Iterator[None]:
+    """Within this block, ``assign_keys`` may take at most ``n`` rows as
+    given and skip counting them."""
+    token = _ROW_BOUND.set(n)
+    try:
+        yield
+    finally:
+        _ROW_BOUND.reset(token)
+
+
 _NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
 
 
@@ -34,8 +52,26 @@ def _order(cols: Sequence[str]) -> list[Column]:
     return [F.col(c).asc_nulls_first() for c in cols]
 
 
+# The largest surrogate key of the target, when the caller knows it (for
+# example from the target's commit marker).
+_KEY_START: ContextVar[int | None] = ContextVar("key_start", default=None)
+
+
+@contextmanager
+def known_max_key(n: int | None) -> Iterator[None]:
+    """Within this block, ``max_key`` returns ``n`` without a Spark job."""
+    token = _KEY_START.set(n)
+    try:
+        yield
+    finally:
+        _KEY_START.reset(token)
+
+
 def max_key(target: DataFrame | None, key: str) -> int:
     """Largest surrogate key in ``target``; 0 for an empty or absent target."""
+    known = _KEY_START.get()
+    if known is not None:
+        return known
     if target is None:
         return 0
     row = target.agg(F.max(key).alias("m")).first()
@@ -54,9 +90,8 @@ def assign_keys(
     ``order_by`` must identify a row (the business key); NULLs sort first.
     """
     order_by = list(order_by)
-    n = rows.count()
-    if n == 0:
-        return rows.withColumn(key, F.lit(None).cast("long"))
+    bound = _ROW_BOUND.get()
+    n = bound if bound is not None and bound <= rows_per_bucket else rows.count()
     if n <= rows_per_bucket:
         w = Window.orderBy(*_order(order_by))
         return rows.withColumn(key, (F.row_number().over(w) + F.lit(start)).cast("long"))

@@ -26,7 +26,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.audit import COMPLETED, FAILED, AuditLog
-from starmart.operators.checks import LoadRejected, conflicting_keys, rule_counts
+from starmart.operators.checks import LoadRejected, violation_summary
+from starmart.operators.keys import known_max_key, row_bound
 from starmart.sources.warehouse import Warehouse, WriteStats
 
 # Dimensions up to this many rows are broadcast to lookups and checks.  The
@@ -123,19 +124,22 @@ class LoadContext:
         df = home.read(spec.name, spec.ddl, cur).select(*cols)
         return F.broadcast(df) if cur.row_count <= BROADCAST_ROWS else df
 
-    def check_source(self, spec: TableSpec, rows: DataFrame, conflict_rows: DataFrame | None = None) -> None:
+    def check_source(self, spec: TableSpec, rows: DataFrame, conflict_rows: DataFrame | None = None) -> int:
         """Refuse rows that would break the table's declared rules.
 
         Conflicts (one business key on two different rows) are looked for in
         ``conflict_rows`` when given, such as the raw extract the prepared
-        rows were projected from, and otherwise in ``rows``.
+        rows were projected from, and otherwise in ``rows``.  Returns the
+        number of prepared rows.
         """
-        broken = rule_counts(rows, spec.required, spec.max_lengths)
+        keyed = rows if conflict_rows is None else conflict_rows
+        summary = violation_summary(rows, spec.required, spec.max_lengths, keyed, spec.keys)
+        counts = {r["rule"]: int(r["n"]) for r in summary.collect()}
+        n = counts.pop("rows", None)
+        broken = {k: v for k, v in counts.items() if v}
         if broken:
             raise LoadRejected(f"{spec.name}: rows break declared rules {broken}")
-        keyed = rows if conflict_rows is None else conflict_rows
-        if spec.keys and conflicting_keys(keyed, spec.keys):
-            raise LoadRejected(f"{spec.name}: a business key {spec.keys} carries two different rows")
+        return n
 
     def check_foreign_keys(self, spec: TableSpec, written: DataFrame, dims: Mapping[str, TableSpec]) -> None:
         """Every non-null fact key must name a committed dimension row.
@@ -178,10 +182,17 @@ class LoadContext:
         """Load one table; see the module docstring for the steps."""
         entry = self.audit.start(self.run_id, spec.name)
         try:
-            if source is not None:
-                self.check_source(spec, source, conflict_rows)
-            next_state = build(self.target(spec))
-            stats = self.warehouse.stage(spec.name, next_state, spec.ddl)
+            bound = self.check_source(spec, source, conflict_rows) if source is not None else None
+            # The checked rows bound the rows a load can insert, and the
+            # target's commit marker holds its largest surrogate key.
+            home = self.home(spec)
+            cur = home.current(spec.name)
+            start = None
+            if spec.surrogate:
+                start = 0 if cur is None else cur.max_key
+            with row_bound(bound), known_max_key(start):
+                next_state = build(self.target(spec))
+                stats = self.warehouse.stage(spec.name, next_state, spec.ddl, spec.surrogate)
             if spec.foreign_keys:
                 self.check_foreign_keys(spec, self.warehouse.staged(spec.name, stats, spec.ddl), dims or {})
             self.warehouse.commit(spec.name, stats)

@@ -10,22 +10,24 @@ simply writes another version with the same contents.
 Layout under ``root``::
 
     <table>/version=<v>/part-*.parquet     data of one version
-    <table>/_commits/<v>/part-*.json       marker: version, time, row counts
+    <table>/_commits/<v>.json              marker: version, time, row counts
+
+Version names start with their UTC creation time, so the newest marker is
+the greatest name.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from starmart.operators.merge import AFFECTED
-
-_MARKER_DDL = "version string, committed_at timestamp_ntz, row_count bigint, rows_affected bigint"
+from starmart.sources import files
 
 
 def utc_now() -> datetime:
@@ -38,6 +40,7 @@ class WriteStats:
     version: str
     row_count: int
     rows_affected: int
+    max_key: int | None = None
 
 
 class Warehouse:
@@ -54,34 +57,18 @@ class Warehouse:
 
     def exists(self, path: str) -> bool:
         """Whether a path exists, asked of the file system that holds it."""
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        p = jvm.org.apache.hadoop.fs.Path(path)
-        return bool(p.getFileSystem(conf).exists(p))
-
-    def _markers(self, name: str) -> DataFrame | None:
-        if not self.exists(f"{self.table_path(name)}/_commits"):
-            return None
-        try:
-            return (
-                self.spark.read.schema(_MARKER_DDL)
-                .option("recursiveFileLookup", "true")
-                .json(f"{self.table_path(name)}/_commits")
-            )
-        except AnalysisException:
-            return None
+        return files.exists(self.spark, path)
 
     def current(self, name: str) -> WriteStats | None:
         """The newest committed version of a table, or None."""
         if name in self._known:
             return self._known[name]
-        markers = self._markers(name)
-        if markers is None:
-            return None
-        row = markers.orderBy(F.col("committed_at").desc(), F.col("version").desc()).first()
-        if row is None:
+        markers = sorted(n for n in files.list_names(self.spark, f"{self.table_path(name)}/_commits") if n.endswith(".json"))
+        if not markers:
             return None
-        return WriteStats(row["version"], int(row["row_count"]), int(row["rows_affected"]))
+        m = json.loads(files.read_text(self.spark, f"{self.table_path(name)}/_commits/{markers[-1]}"))
+        mk = m.get("max_key")
+        return WriteStats(m["version"], int(m["row_count"]), int(m["rows_affected"]), None if mk is None else int(mk))
 
     def read(self, name: str, schema: str | None = None, stats: WriteStats | None = None) -> DataFrame | None:
         """The committed table, or None when it has never been committed."""
@@ -93,7 +80,7 @@ class Warehouse:
             reader = reader.schema(schema)
         return reader.parquet(f"{self.table_path(name)}/version={cur.version}")
 
-    def stage(self, name: str, df: DataFrame, ddl: str) -> WriteStats:
+    def stage(self, name: str, df: DataFrame, ddl: str, surrogate: str | None = None) -> WriteStats:
         """Write ``df`` as a new, uncommitted version conformed to ``ddl``.
 
         Row count and rows affected (the sum of the ``_affected`` flag, when
@@ -103,15 +90,15 @@ class Warehouse:
         target = self.spark.createDataFrame([], ddl).schema
         affected = F.col(AFFECTED).cast("long") if AFFECTED in df.columns else F.lit(1).cast("long")
         obs = Observation(f"write_{name}_{version}".replace("-", "_"))
-        observed = df.observe(
-            obs,
-            F.count(F.lit(1)).alias("rows"),
-            F.coalesce(F.sum(affected), F.lit(0)).alias("affected"),
-        )
+        metrics = [F.count(F.lit(1)).alias("rows"), F.coalesce(F.sum(affected), F.lit(0)).alias("affected")]
+        if surrogate:
+            metrics.append(F.coalesce(F.max(F.col(surrogate).cast("long")), F.lit(0).cast("long")).alias("max_key"))
+        observed = df.observe(obs, *metrics)
         out = observed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         out.write.mode("overwrite").parquet(f"{self.table_path(name)}/version={version}")
         m = obs.get
-        return WriteStats(version, int(m.get("rows", 0)), int(m.get("affected", 0)))
+        mk = m.get("max_key")
+        return WriteStats(version, int(m.get("rows", 0)), int(m.get("affected", 0)), None if mk is None else int(mk))
 
     def staged(self, name: str, stats: WriteStats, ddl: str | None = None) -> DataFrame:
         reader = self.spark.read if ddl is None else self.spark.read.schema(ddl)
@@ -119,8 +106,12 @@ class Warehouse:
 
     def commit(self, name: str, stats: WriteStats) -> None:
         """Make a staged version the table's current state."""
-        marker = self.spark.createDataFrame(
-            [(stats.version, utc_now(), stats.row_count, stats.rows_affected)], _MARKER_DDL
-        )
-        marker.coalesce(1).write.mode("overwrite").json(f"{self.table_path(name)}/_commits/{stats.version}")
+        marker = {
+            "version": stats.version,
+            "committed_at": utc_now().isoformat(),
+            "row_count": stats.row_count,
+            "rows_affected": stats.rows_affected,
+            "max_key": stats.max_key,
+        }
+        files.write_text(self.spark, f"{self.table_path(name)}/_commits", f"{stats.version}.json", json.dumps(marker))
         self._known[name] = stats

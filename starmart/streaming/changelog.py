@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from starmart.sources.warehouse import Warehouse
+from starmart.sources import files
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
@@ -27,10 +27,7 @@ def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     path = f"{folder.rstrip('/')}/{table}.parquet"
-    wh = Warehouse(spark, folder)
-    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
-    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if wh.exists(path) and fs.getFileStatus(fs_path).isDirectory():
+    if files.is_dir(spark, path):
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
@@ -46,7 +43,7 @@ def read_latest(
     """The newest row per key over the batches written so far (or those
     before batch ``before``).  Keys compare null-safely, as grouping does."""
     empty = spark.createDataFrame([], ddl)
-    if not Warehouse(spark, path).exists(path):
+    if not files.exists(spark, path):
         return empty
     schema = T.StructType(list(empty.schema.fields) + [T.StructField("batch_id", T.LongType())])
     log = spark.read.schema(schema).option("basePath", path).parquet(path)
