@@ -60,19 +60,6 @@ def length_rule(col: str, max_len: int) -> Column:
     return F.length(F.col(col)) <= max_len
 
 
-def rule_counts(df: DataFrame, required: Sequence[str], max_lengths: Mapping[str, int]) -> dict[str, int]:
-    """Count required-value and length violations in one pass over ``df``.
-
-    Returns only the rules that are broken, with their row counts.
-    """
-    aggs = [F.sum(F.col(c).isNull().cast("long")).alias(f"null:{c}") for c in required]
-    aggs += [F.sum((~length_rule(c, n)).cast("long")).alias(f"length:{c}") for c, n in max_lengths.items()]
-    if not aggs:
-        return {}
-    row = df.agg(*aggs).first()
-    return {k: int(v) for k, v in row.asDict().items() if v}
-
-
 def violation_summary(
     rows: DataFrame,
     required: Sequence[str],

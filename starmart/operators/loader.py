@@ -57,27 +57,6 @@ class TableSpec:
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
 
-    @property
-    def columns(self) -> list[str]:
-        return [part.strip().split(" ")[0] for part in _split_ddl(self.ddl)]
-
-
-def _split_ddl(ddl: str) -> list[str]:
-    parts, depth, cur = [], 0, ""
-    for ch in ddl:
-        if ch == "(":
-            depth += 1
-        elif ch == ")":
-            depth -= 1
-        if ch == "," and depth == 0:
-            parts.append(cur)
-            cur = ""
-        else:
-            cur += ch
-    if cur.strip():
-        parts.append(cur)
-    return parts
-
 
 class LoadContext:
     """Where and when a group of loads runs: one warehouse, one audit log,

@@ -17,8 +17,6 @@ rows.  After the whole stream is consumed each output equals the batch load.
 
 from __future__ import annotations
 
-from datetime import datetime
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -246,7 +244,3 @@ def streaming_customer_dimension(spark: SparkSession, folder: str, files_per_bat
     stream_customer_dimension(stream, f"{root}/dim_customer_stream", f"{root}/_checkpoints/dim_customer")
     return read_customer_dimension(spark, f"{root}/dim_customer_stream")
 
-
-def batch_time(t: datetime):
-    """A fixed clock, for reproducible load times in replays and tests."""
-    return lambda: t

@@ -84,3 +84,18 @@ def test_observed_quarters_keep_gaps(spark):
     df = spark.createDataFrame([(datetime(2020, 1, 5),), (datetime(2020, 11, 5),), (None,)], "ts timestamp_ntz")
     got = sorted(observed_quarters(df, "ts").collect(), key=lambda r: (r.year or 0, r.quarter or 0))
     assert [(r.year, r.quarter) for r in got] == [(None, None), (2020, 1), (2020, 4)]
+
+
+def test_row_checks(spark):
+    from starmart.operators.checks import check_violations, conflict_rows, duplicate_keys, null_violations, orphans
+
+    df = spark.createDataFrame(
+        [(1, "a", 10), (1, "a", 10), (2, None, 20), (3, "toolong", None), (3, "x", 30), (None, "n", 5)],
+        "id int, name string, ref int",
+    )
+    assert null_violations(df, ["name"]).count() == 1
+    assert sorted(r.id for r in duplicate_keys(df, ["id"]).collect()) == [1, 3]
+    assert [r.id for r in conflict_rows(df, ["id"]).collect()] == [3]
+    assert check_violations(df, F.length("name") <= 5).count() == 1
+    dim = spark.createDataFrame([(10,), (20,)], "ref int")
+    assert sorted(r.ref for r in orphans(df, dim, ["ref"]).collect()) == [5, 30]
