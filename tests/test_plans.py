@@ -37,8 +37,14 @@ def test_lines_are_shuffled_once_for_dedupe_and_header_join(spark, sf001):
     assert len(line_exchanges) == 2
 
 
-def test_inspection_detail_window_adds_no_shuffle(spark, sf001):
+def test_inspection_cells_have_no_expand_and_sum_proceedings_in_place(spark, sf001):
     src = read_sources(spark, sf001)
-    plan = _shuffle_plan(spark, lambda: inspections.detail_rows(src))
-    assert plan.count("Exchange hashpartitioning(proceeding_id") == 2
-    assert "Window" in plan
+    grain = ["polluter_id", "inspector_id"]
+    plan = _shuffle_plan(spark, lambda: inspections.cell_totals(inspections.detail_rows(src), grain))
+    assert "Expand" not in plan
+    # The per-proceeding sums sit directly on the join by proceeding: no
+    # shuffle between them.
+    lines = plan.splitlines()
+    at = next(i for i, l in enumerate(lines) if "HashAggregate(keys=[proceeding_id" in l and "partial_count(1)" in l)
+    below = next(l for l in lines[at + 1 :] if "Exchange" in l or "SortMergeJoin" in l)
+    assert "SortMergeJoin [proceeding_id" in below
