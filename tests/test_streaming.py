@@ -51,3 +51,35 @@ def test_streaming_customer_dimension(spark, sf001, split_folder):
     assert _rows(got.drop("customer_key", "load_time")) == _rows(want.drop("customer_key", "load_time"))
     keys = [r.customer_key for r in got.collect()]
     assert len(set(keys)) == len(keys) and min(keys) > 0
+
+
+def test_streaming_sales_fact_resumes_after_a_stop(spark, sf001, scratch):
+    from datetime import datetime
+
+    from starmart.operators.loader import LoadContext
+    from starmart.sources.reader import read_sources
+    from starmart.sources.schemas import SOURCE_DDL
+    from starmart.streaming.changelog import stream_source
+
+    src = read_sources(spark, sf001)
+    ctx = LoadContext(spark, scratch, datetime(2025, 2, 1))
+    sales.load_dim_product(ctx, src)
+    sales.load_dim_territory(ctx, src)
+    sales.load_dim_date(ctx, src)
+    inbox = os.path.join(scratch, "inbox")
+    os.makedirs(os.path.join(inbox, "order_lines.parquet"))
+    table = pq.read_table(os.path.join(sf001, "order_lines.parquet"))
+    half = table.num_rows // 2
+
+    def run():
+        lines = stream_source(spark, inbox, "order_lines", SOURCE_DDL["order_lines"], 1)
+        facts.stream_sales_fact(ctx, src, lines, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+
+    pq.write_table(table.slice(0, half), os.path.join(inbox, "order_lines.parquet", "part-0.parquet"))
+    run()
+    # After the stop: the rest of the lines, and repeats of lines already counted.
+    pq.write_table(table.slice(half), os.path.join(inbox, "order_lines.parquet", "part-1.parquet"))
+    pq.write_table(table.slice(0, half // 3), os.path.join(inbox, "order_lines.parquet", "part-2.parquet"))
+    run()
+    got = facts.read_sales_fact(spark, os.path.join(scratch, "out"))
+    assert _rows(got) == _rows(sales.sales_fact(spark, sf001))
