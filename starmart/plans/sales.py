@@ -133,20 +133,24 @@ def order_calendar(src: Sources) -> DataFrame:
     return daily_calendar(src["order_headers"], "order_date", ("quarter",))
 
 
-def counted_lines(src: Sources) -> DataFrame:
+def counted_lines(src: Sources, products: DataFrame | None = None) -> DataFrame:
     """The distinct order lines the sales fact counts, with the order's
-    territory and date and the product's top category.
+    territory and date.
 
     A line counts when its header exists with an order date, the header's
     territory exists and the product is kept by the product dimension.
+    ``products`` names the kept products (with any columns to carry, such
+    as their surrogate key); by default they are the product rows with their
+    top category.
     """
     h = src["order_headers"].where(F.col("order_date").isNotNull()).select(
         "order_id", "territory_id", "order_date"
     )
     terr = src["territories"].select("territory_id")
-    kept = maybe_broadcast(product_rows(src).select("product_id", "category_id"))
+    if products is None:
+        products = maybe_broadcast(product_rows(src).select("product_id", "category_id"))
     lines = distinct_lines(src["order_lines"]).select("order_id", "line_no", "product_id", "quantity", "line_total")
-    return lines.join(h, "order_id").join(F.broadcast(terr), "territory_id").join(kept, "product_id")
+    return lines.join(h, "order_id").join(F.broadcast(terr), "territory_id").join(products, "product_id")
 
 
 # ---------------------------------------------------------------------- loads
@@ -187,14 +191,15 @@ def fact_cells(ctx: LoadContext, src: Sources, lines: DataFrame | None = None) -
     ``total_amount`` is the exact sum of line totals, rounded to money once
     after summing.
     """
-    lines = counted_lines(src) if lines is None else lines
     prod = ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"])
     terr = ctx.lookup(DIM_TERRITORY, ["territory_id", "territory_key"])
     days = ctx.lookup(DIM_DATE, ["date_key"])
+    # The product dimension holds exactly the kept products, so its lookup
+    # both filters the lines and supplies the key.
+    lines = counted_lines(src, prod) if lines is None else lines.join(prod, "product_id")
     keyed = (
         lines.withColumn("date_key", date_key("order_date"))
         .join(terr, "territory_id")
-        .join(prod, "product_id")
         .join(days, "date_key", "left_semi")
     )
     return keyed.groupBy("territory_key", "product_key", "date_key").agg(
