@@ -32,3 +32,17 @@ def quarter_by_months(d) -> Column:
         .otherwise(F.lit(4))
         .cast("int")
     )
+
+
+# The quarter rule for SQL callers: a SQL-bodied function, which Catalyst
+# inlines like any built-in expression.
+QUARTER_BY_MONTHS_SQL = """
+CREATE OR REPLACE TEMPORARY FUNCTION quarter_by_months(d TIMESTAMP_NTZ)
+RETURNS INT
+RETURN CASE WHEN month(d) <= 3 THEN 1 WHEN month(d) <= 6 THEN 2 WHEN month(d) <= 9 THEN 3 ELSE 4 END
+"""
+
+
+def register_sql_functions(spark) -> None:
+    """Make ``quarter_by_months`` callable from ``spark.sql``."""
+    spark.sql(QUARTER_BY_MONTHS_SQL)

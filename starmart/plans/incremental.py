@@ -210,12 +210,14 @@ def name_search(shoppers: DataFrame, text: str) -> DataFrame:
 
 
 def incremental_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-if-absent load of every product, missing lookups kept as NULL."""
     ctx = _context(spark, "incremental_dim_product")
     load_dim_product(ctx, read_sources(spark, folder))
     return ctx.read(DIM_PRODUCT)
 
 
 def incremental_dim_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """Insert-if-absent load of the observed order quarters (month thresholds)."""
     ctx = _context(spark, "incremental_dim_quarter")
     load_dim_quarter(ctx, read_sources(spark, folder))
     return ctx.read(DIM_DATE)
@@ -231,12 +233,14 @@ def incremental_dim_quarter_rerun(spark: SparkSession, folder: str) -> DataFrame
 
 
 def incremental_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the incremental fact, after its dimensions."""
     ctx = _context(spark, "incremental_fact")
     refresh(ctx, read_sources(spark, folder))
     return ctx.read(FACT_SALES)
 
 
 def refresh_incremental_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the whole incremental mart; one row per written table."""
     ctx = _context(spark, "refresh_incremental_mart")
     refresh(ctx, read_sources(spark, folder))
     return table_counts(ctx, (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_SALES))
@@ -248,6 +252,7 @@ def quarters_sorted_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_quarters(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarter (month thresholds) and year of every order."""
     return order_quarter_rows(read_sources(spark, folder)["order_headers"])
 
 
@@ -259,6 +264,7 @@ def edit_customer_where(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def customer_name_search(spark: SparkSession, folder: str, text: str = "OVA") -> DataFrame:
+    """Distinct customers whose last name contains ``text``, ignoring case."""
     return name_search(read_sources(spark, folder)["shoppers"], text)
 
 

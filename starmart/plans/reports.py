@@ -94,10 +94,12 @@ def hierarchy_paths(src: Sources, checkpoint_every: int = 8) -> DataFrame:
 
 
 def approx_distinct_shoppers_by_territory_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct ordering customers per order territory and month."""
     return approx_shoppers(read_sources(spark, folder))
 
 
 def category_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """Top ancestor, depth and name path of every category."""
     return hierarchy_paths(read_sources(spark, folder))
 
 

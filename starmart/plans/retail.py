@@ -189,24 +189,28 @@ def refresh(ctx: LoadContext, src: Sources) -> dict[str, WriteStats]:
 
 
 def retail_dim_product(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the retail product dimension."""
     ctx = _context(spark, "retail_dim_product")
     load_dim_product(ctx, read_sources(spark, folder))
     return ctx.read(DIM_PRODUCT)
 
 
 def retail_dim_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the retail customer dimension."""
     ctx = _context(spark, "retail_dim_customer")
     load_dim_customer(ctx, read_sources(spark, folder))
     return ctx.read(DIM_CUSTOMER)
 
 
 def retail_dim_quarter(spark: SparkSession, folder: str) -> DataFrame:
+    """The observed order quarters, NULL quarter included."""
     ctx = _context(spark, "retail_dim_quarter")
     load_dim_quarter(ctx, read_sources(spark, folder))
     return ctx.read(DIM_DATE)
 
 
 def retail_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """First load of the retail fact, after its dimensions."""
     ctx = _context(spark, "retail_fact")
     refresh(ctx, read_sources(spark, folder))
     return ctx.read(FACT_REPORTS)
@@ -223,6 +227,7 @@ def retail_fact_rerun(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def refresh_retail_mart(spark: SparkSession, folder: str) -> DataFrame:
+    """Refresh the whole retail mart; one row per written table."""
     ctx = _context(spark, "refresh_retail_mart")
     refresh(ctx, read_sources(spark, folder))
     return table_counts(ctx, (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_REPORTS))

@@ -45,3 +45,13 @@ def test_full_name_and_fold(spark):
     assert [r.n for r in got] == [None, "Ana Lee ", " Bo X"]
     assert [r.k for r in got] == [None, "lee", "x"]
     assert df.select(F.lit(1)).count() == 3
+
+
+def test_quarter_rule_from_sql(spark):
+    from starmart.functions.dates import register_sql_functions
+
+    register_sql_functions(spark)
+    got = spark.sql(
+        "SELECT quarter_by_months(d) AS q FROM VALUES (TIMESTAMP_NTZ'2024-05-01 00:00:00'), (CAST(NULL AS TIMESTAMP_NTZ)) AS t(d)"
+    ).collect()
+    assert [r.q for r in got] == [2, 4]
