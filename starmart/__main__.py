@@ -1,6 +1,6 @@
 """Command line: refresh marts from a folder of source extracts.
 
-    spark-submit -m starmart --sources PATH --warehouse PATH \\
+    python -m starmart --sources PATH --warehouse PATH \\
         [--load-time 2025-02-01T00:00:00] [--mart sales|shipments|inspections|retail|incremental|all]
 
 Each mart is written to its own folder under the warehouse path, with one
