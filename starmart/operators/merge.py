@@ -78,9 +78,12 @@ def upsert(
         # Dimension sources may repeat a row exactly; a copy is one row.
         src = src.distinct()
 
+    flagged = src.withColumn("_hit", F.lit(True))
+    if not surrogate:
+        return _merge_without_keys(target, flagged, keys, attrs, columns, load_time_col, load_time)
+
     # Existing rows, overwritten where the source matches.  The choice is by
     # a presence flag, not coalesce, so a matched NULL replaces the old value.
-    flagged = src.withColumn("_hit", F.lit(True))
     old = target.alias("t").join(flagged.alias("s"), _key_match("t", "s", keys), "left")
     hit = F.col("s._hit").isNotNull()
     existing = old.select(
@@ -93,6 +96,23 @@ def upsert(
     return existing.unionByName(_new_rows(src, target, keys, columns, surrogate, load_time_col, load_time, order_by))
 
 
+def _merge_without_keys(target, flagged, keys, attrs, columns, load_time_col, load_time) -> DataFrame:
+    """Upsert without surrogate keys (facts, calendars) as one full outer
+    join: each side is shuffled once, and presence flags decide every
+    column."""
+    j = target.withColumn("_old", F.lit(True)).alias("t").join(flagged.alias("s"), _key_match("t", "s", keys), "full_outer")
+    hit, old = F.col("s._hit").isNotNull(), F.col("t._old").isNotNull()
+    out = []
+    for c in columns:
+        if c in keys or c in attrs:
+            out.append(F.when(hit, F.col(f"s.{c}")).otherwise(F.col(f"t.{c}")).alias(c))
+        elif c == load_time_col and load_time is not None:
+            out.append(F.when(old, F.col(f"t.{c}")).otherwise(ts_literal(load_time)).alias(c))
+        else:
+            out.append(F.col(f"t.{c}").alias(c))
+    return j.select(*out, hit.alias(AFFECTED))
+
+
 def insert_missing(
     target: DataFrame,
     source: DataFrame,
