@@ -268,7 +268,7 @@ def customer_name_search(spark: SparkSession, folder: str, text: str = "OVA") ->
     return name_search(read_sources(spark, folder)["shoppers"], text)
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- the same results in SQL
 
 INCREMENTAL_DIM_PRODUCT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,

@@ -103,7 +103,7 @@ def category_hierarchy_paths(spark: SparkSession, folder: str) -> DataFrame:
     return hierarchy_paths(read_sources(spark, folder))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- the same results in SQL
 # The approximate count is checked against this exact one within 5%.
 
 APPROX_DISTINCT_SHOPPERS_EXACT_SQL = """

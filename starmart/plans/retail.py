@@ -233,7 +233,7 @@ def refresh_retail_mart(spark: SparkSession, folder: str) -> DataFrame:
     return table_counts(ctx, (DIM_PRODUCT, DIM_CUSTOMER, DIM_DATE, FACT_REPORTS))
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- the same results in SQL
 
 RETAIL_DIM_PRODUCT_SQL = """
 SELECT CAST(row_number() OVER (ORDER BY p.product_id) AS BIGINT) AS product_key, p.product_id,

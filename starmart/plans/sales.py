@@ -382,7 +382,7 @@ def sales_by_category_month(spark: SparkSession, folder: str) -> DataFrame:
 
 
 
-# ------------------------------------------------------------ reference SQL
+# ------------------------------------------------- the same results in SQL
 # Plain-SQL statements of what the jobs above return at the default load
 # time, for DuckDB over the source tables registered as views by name.
 

@@ -1,4 +1,4 @@
-"""Each job against its reference SQL on DuckDB, over the same tables."""
+"""Each job against its SQL statement on DuckDB, over the same tables."""
 
 import os
 
