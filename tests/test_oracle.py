@@ -61,13 +61,13 @@ ODD = ("sales_fact", "shipments_fact", "inspections_fact", "retail_fact", "incre
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_matches_reference_sql(spark, sf001, name):
+def test_matches_sql_statement(spark, sf001, name):
     job, sql = CASES[name]
     assert compare(job(spark, sf001), sf001, sql) == []
 
 
 @pytest.mark.parametrize("name", ODD)
-def test_matches_reference_sql_on_odd_tables(spark, data_dir, name):
+def test_matches_sql_statement_on_odd_tables(spark, data_dir, name):
     folder = os.path.join(data_dir, "odd")
     job, sql = CASES[name]
     assert compare(job(spark, folder), folder, sql) == []
