@@ -10,7 +10,8 @@ rows.  After the whole stream is consumed each output equals the batch load.
   update mode; every micro-batch writes the cells whose totals changed.
 - Inspections fact: the averages depend on per-proceeding totals, which a
   later violation row can change, so each micro-batch recomputes only the
-  cells it touched, from all violation rows seen so far.
+  cells it touched, from the violation rows seen so far on those cells'
+  days (the seen rows are stored partitioned by proceeding day).
 - Customer dimension: each micro-batch upserts its customers into the
   dimension as it stands after the previous batch.
 """
@@ -131,30 +132,36 @@ def stream_inspections_fact(
     seen so far; the dimension lookups are those committed in ``ctx``.
     """
     proceedings = src["proceedings"].select("proceeding_id", "polluter_id", "inspector_id", "proceeding_date")
-    cell_cols = ["polluter_id", "inspector_id", "_day"]
+    with_day = proceedings.withColumn("day", F.to_date("proceeding_date"))
+    cell_cols = ["polluter_id", "inspector_id", "day"]
     cols = ["proceeding_id", "violation_id", "fine"]
+    seen_ddl = SOURCE_DDL["proceeding_violations"] + ", batch_id long, day date"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.select(*cols), seen_path, batch_id)
         spark = batch.sparkSession
-        seen = (
-            spark.read.schema(SOURCE_DDL["proceeding_violations"] + ", batch_id long")
-            .option("basePath", seen_path)
-            .parquet(seen_path)
-            .where(F.col("batch_id") <= batch_id)
-            .select(*cols)
-        )
-        with_day = proceedings.withColumn("_day", F.to_date("proceeding_date"))
+        # Seen rows are stored by proceeding day, so recomputing a cell reads
+        # only the days this batch touched.
+        fresh = batch.select(*cols).join(with_day.select("proceeding_id", "day"), "proceeding_id", "left")
+        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch_id={batch_id}")
         touched = (
-            spark.read.parquet(f"{seen_path}/batch_id={batch_id}")
+            spark.read.schema(seen_ddl.replace(", batch_id long", ""))
+            .parquet(f"{seen_path}/batch_id={batch_id}")
             .select("proceeding_id")
             .distinct()
             .join(with_day, "proceeding_id")
             .select(*cell_cols)
             .distinct()
         )
+        days = touched.select("day").distinct()
+        seen = (
+            spark.read.schema(seen_ddl)
+            .option("basePath", seen_path)
+            .parquet(seen_path)
+            .where(F.col("batch_id") <= batch_id)
+            .join(F.broadcast(days), "day", "left_semi")
+        )
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
-        rows = seen.join(in_cells, "proceeding_id", "left_semi")
+        rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
         cells = inspections.fact_cells(ctx, src.with_table("proceeding_violations", rows))
         write_batch(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id)
 
