@@ -10,8 +10,8 @@ rows.  After the whole stream is consumed each output equals the batch load.
   update mode; every micro-batch writes the cells whose totals changed.
 - Inspections fact: the averages depend on per-proceeding totals, which a
   later violation row can change, so each micro-batch recomputes only the
-  cells it touched, from the violation rows seen so far on those cells'
-  days (the seen rows are stored partitioned by proceeding day).
+  cells it touched, from the violation rows seen so far in those cells'
+  months (the seen rows are stored partitioned by proceeding month).
 - Customer dimension: each micro-batch upserts its customers into the
   dimension as it stands after the previous batch.
 """
@@ -135,14 +135,16 @@ def stream_inspections_fact(
     with_day = proceedings.withColumn("day", F.to_date("proceeding_date"))
     cell_cols = ["polluter_id", "inspector_id", "day"]
     cols = ["proceeding_id", "violation_id", "fine"]
-    seen_ddl = SOURCE_DDL["proceeding_violations"] + ", batch_id long, day date"
+    seen_ddl = SOURCE_DDL["proceeding_violations"] + ", batch_id long, month date"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        # Seen rows are stored by proceeding day, so recomputing a cell reads
-        # only the days this batch touched.
-        fresh = batch.select(*cols).join(with_day.select("proceeding_id", "day"), "proceeding_id", "left")
-        fresh.write.mode("overwrite").partitionBy("day").parquet(f"{seen_path}/batch_id={batch_id}")
+        # Seen rows are stored by proceeding month, so recomputing a cell
+        # reads only the months this batch touched.
+        fresh = batch.select(*cols).join(
+            with_day.select("proceeding_id", F.trunc("day", "MM").alias("month")), "proceeding_id", "left"
+        )
+        fresh.write.mode("overwrite").partitionBy("month").parquet(f"{seen_path}/batch_id={batch_id}")
         touched = (
             spark.read.schema(seen_ddl.replace(", batch_id long", ""))
             .parquet(f"{seen_path}/batch_id={batch_id}")
@@ -152,13 +154,13 @@ def stream_inspections_fact(
             .select(*cell_cols)
             .distinct()
         )
-        days = touched.select("day").distinct()
+        months = touched.select(F.trunc("day", "MM").alias("month")).distinct()
         seen = (
             spark.read.schema(seen_ddl)
             .option("basePath", seen_path)
             .parquet(seen_path)
             .where(F.col("batch_id") <= batch_id)
-            .join(F.broadcast(days), "day", "left_semi")
+            .join(F.broadcast(months), "month", "left_semi")
         )
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
         rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
