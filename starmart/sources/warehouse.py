@@ -95,7 +95,8 @@ class Warehouse:
             metrics.append(F.coalesce(F.max(F.col(surrogate).cast("long")), F.lit(0).cast("long")).alias("max_key"))
         observed = df.observe(obs, *metrics)
         out = observed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
-        out.write.mode("overwrite").parquet(f"{self.table_path(name)}/version={version}")
+        # A version folder is new for every load, so nothing is ever replaced.
+        out.write.mode("errorifexists").parquet(f"{self.table_path(name)}/version={version}")
         m = obs.get
         mk = m.get("max_key")
         return WriteStats(version, int(m.get("rows", 0)), int(m.get("affected", 0)), None if mk is None else int(mk))

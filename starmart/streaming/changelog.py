@@ -1,13 +1,17 @@
 """Keyed change logs written by streaming micro-batches.
 
-A micro-batch writes only the rows it changed, under ``batch_id=<n>``, and
-overwrites that one folder when the batch is replayed after a restart, so a
-replay never duplicates rows.  The table's current state is the newest row
-per key over all batches.
+A micro-batch writes only the rows it changed, into a fresh folder
+``batch_id=<n>/attempt=<id>``, and then a commit marker
+``_committed/<n>-<id>``.  Readers see committed attempts only.  A batch
+replayed after a restart finds its marker and writes nothing again (the
+replay would produce the same rows); an attempt that stopped before its
+marker is simply never read.  Nothing is ever overwritten or removed.  The
+table's current state is the newest row per key over all committed batches.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +36,43 @@ def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def write_batch(df: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch's changed rows; a replay overwrites them."""
-    df.write.mode("overwrite").parquet(f"{path.rstrip('/')}/batch_id={batch_id}")
+def committed(spark: SparkSession, path: str) -> dict[int, str]:
+    """Committed attempt of every batch written under ``path``."""
+    out = {}
+    for name in files.list_names(spark, f"{path.rstrip('/')}/_committed"):
+        batch, _, attempt = name.partition("-")
+        out[int(batch)] = attempt
+    return out
+
+
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
+    """Write one micro-batch's changed rows once; a replay writes nothing."""
+    spark = df.sparkSession
+    root = path.rstrip("/")
+    if batch_id in committed(spark, root):
+        return
+    attempt = uuid.uuid4().hex
+    writer = df.write.mode("errorifexists")
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(f"{root}/batch_id={batch_id}/attempt={attempt}")
+    files.write_text(spark, f"{root}/_committed", f"{batch_id}-{attempt}", "")
+
+
+def read_batches(spark: SparkSession, path: str, ddl: str, before: int | None = None) -> DataFrame:
+    """All committed rows under ``path`` with their ``batch_id`` (only the
+    batches before ``before``, when given)."""
+    root = path.rstrip("/")
+    done = committed(spark, root)
+    schema = T.StructType(
+        list(spark.createDataFrame([], ddl).schema.fields)
+        + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
+    )
+    keep = sorted((b, a) for b, a in done.items() if before is None or b < before)
+    if not keep:
+        return spark.createDataFrame([], schema)
+    paths = [f"{root}/batch_id={b}/attempt={a}" for b, a in keep]
+    return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("attempt")
 
 
 def read_latest(
@@ -43,12 +81,7 @@ def read_latest(
     """The newest row per key over the batches written so far (or those
     before batch ``before``).  Keys compare null-safely, as grouping does."""
     empty = spark.createDataFrame([], ddl)
-    if not files.exists(spark, path):
-        return empty
-    schema = T.StructType(list(empty.schema.fields) + [T.StructField("batch_id", T.LongType())])
-    log = spark.read.schema(schema).option("basePath", path).parquet(path)
-    if before is not None:
-        log = log.where(F.col("batch_id") < before)
+    log = read_batches(spark, path, ddl, before)
     others = [c for c in empty.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(

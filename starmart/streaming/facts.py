@@ -33,7 +33,7 @@ from starmart.sources.locations import job_root
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.schemas import SOURCE_DDL
 from starmart.sources.warehouse import utc_now
-from starmart.streaming.changelog import read_latest, stream_source, write_batch
+from starmart.streaming.changelog import read_batches, read_latest, stream_source, write_batch
 
 
 def _run(query) -> None:
@@ -144,10 +144,10 @@ def stream_inspections_fact(
         fresh = batch.select(*cols).join(
             with_day.select("proceeding_id", F.trunc("day", "MM").alias("month")), "proceeding_id", "left"
         )
-        fresh.write.mode("overwrite").partitionBy("month").parquet(f"{seen_path}/batch_id={batch_id}")
+        write_batch(fresh, seen_path, batch_id, partition_by=("month",))
+        seen = read_batches(spark, seen_path, seen_ddl.replace(", batch_id long", ""), before=batch_id + 1)
         touched = (
-            spark.read.schema(seen_ddl.replace(", batch_id long", ""))
-            .parquet(f"{seen_path}/batch_id={batch_id}")
+            seen.where(F.col("batch_id") == batch_id)
             .select("proceeding_id")
             .distinct()
             .join(with_day, "proceeding_id")
@@ -155,13 +155,7 @@ def stream_inspections_fact(
             .distinct()
         )
         months = touched.select(F.trunc("day", "MM").alias("month")).distinct()
-        seen = (
-            spark.read.schema(seen_ddl)
-            .option("basePath", seen_path)
-            .parquet(seen_path)
-            .where(F.col("batch_id") <= batch_id)
-            .join(F.broadcast(months), "month", "left_semi")
-        )
+        seen = seen.join(F.broadcast(months), "month", "left_semi")
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
         rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
         cells = inspections.fact_cells(ctx, src.with_table("proceeding_violations", rows))
