@@ -128,8 +128,9 @@ def stream_inspections_fact(
     """Start the streaming inspections fact over a stream of violation rows.
 
     Each micro-batch stores its new distinct rows, finds the cells whose
-    proceedings they belong to, and recomputes those cells from every row
-    seen so far; the dimension lookups are those committed in ``ctx``.
+    proceedings they belong to, and recomputes those cells from the rows
+    seen so far in the touched months; the dimension lookups are those
+    committed in ``ctx``.
     """
     proceedings = src["proceedings"].select("proceeding_id", "polluter_id", "inspector_id", "proceeding_date")
     with_day = proceedings.withColumn("day", F.to_date("proceeding_date"))
