@@ -28,11 +28,13 @@ from starmart.sources.locations import shared_root
 DOMAINS = {"clean": "quality = 1 and toxic = 0", "low": "quality = 0", "toxic": "quality = 1 and toxic = 1"}
 TARGETS = {"clean": 0.99, "low": 0.01, "toxic": 0.0}
 # Labelled rows that the classifier learns from at most, and the words that it keeps.
-MAX_ROWS, EVIDENCE = 20_000, 128
+MAX_ROWS, EVIDENCE = 10_000, 128
 # Evidence is so many times as frequent in one domain as on the whole, and occurs in so many of its documents.
 # Words that all domains use are left out: short texts lack many of them, whatever their domain.
-LIFT, LEAST = 3.0, 5
+LIFT, LEAST = 2.0, 5
 STEPS = 40
+# White space and marks in ASCII.
+WORD_ENDS = r"[\x00-\x2F:-@\[-`{-\x7F]+"
 
 
 def _share(text: Column, chars: str) -> Column:
@@ -42,9 +44,9 @@ def _share(text: Column, chars: str) -> Column:
 
 
 def with_evidence(docs: DataFrame) -> DataFrame:
-    """``doc_id``, ``n_tokens`` (runs of letters or digits) and ``evidence``, the distinct words and shape marks."""
+    """``doc_id``, ``n_tokens`` (words without ASCII marks) and ``evidence``, the distinct words and shape marks."""
     text = F.coalesce("text", F.lit(""))
-    cut = docs.select("doc_id", text.alias("text"), F.array_remove(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), "").alias("words"))
+    cut = docs.select("doc_id", text.alias("text"), F.array_remove(F.split(F.lower(text), WORD_ENDS), "").alias("words"))
     several = cut.select("doc_id", "text", F.size("words").cast("long").alias("n_tokens"), F.array_distinct("words").alias("words"))
     distinct = F.ceil(10 * F.size("words") / F.greatest("n_tokens", F.lit(1))).cast("string")
     shape = [
@@ -114,12 +116,14 @@ def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: i
 
     has = expected(F.lit(1.0))
     total = min((has[d] / share for d, share in targets.items() if share > 0), default=0.0)
-    moves = dict.fromkeys(targets, 0.0)
+    moves, before = dict.fromkeys(targets, 0.0), dict.fromkeys(targets, math.inf)
     for _ in range(steps):
         now = expected(_rate(moves))
         errors = {d: now[d] - share * total for d, share in targets.items()}
-        if max(map(abs, errors.values())) <= 1e-3 * total:
+        # Done, or as near as documents that belong to several domains allow.
+        if max(abs(before[d] - e) for d, e in errors.items()) <= 5e-4 * total:
             break
+        before = errors
         moves = {d: m - errors[d] / max(has[d], 1.0) for d, m in moves.items()}
     return moves
 

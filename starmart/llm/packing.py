@@ -31,6 +31,7 @@ GROUP_ROWS = 20_000
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose tokens a worker remembers.
 KNOWN_WORDS = 700_000
+MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
 def default_tokenizer() -> str:
@@ -41,27 +42,36 @@ def default_tokenizer() -> str:
 class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory for words.
 
-    For tokenizers that drop white space and never join tokens across it, a
-    text's ids are those of its words one after another.
+    For tokenizers that drop white space and join no letters or digits with
+    marks, a text's ids are those of its words one after another.
     """
 
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
         self.known: dict[bytes, bytes] = {}
+        self.lower_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
-            words = (text or "").encode().split()
+            data = (text or "").encode()
+            # Capitals cost nothing but more words; special tokens are written in lower case.
+            words = (data if b"<|" in data else data.lower()).split() if self.lower_case else data.split()
+            if len(self.known) > KNOWN_WORDS:
+                self.known = {}
             new = [w for w in set(words) if w not in self.known]
             if new:
-                if len(self.known) + len(new) > KNOWN_WORDS:
-                    self.known = {}
-                    new = list(set(words))
-                found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-                self.known.update(zip(new, [np.array(f.ids, "<u4").tobytes() for f in found], strict=True))
+                # Marks at the end of a word are tokens of their own, but for special tokens.
+                stems = [w.rstrip(MARKS) for w in new]
+                cut = [(s, w[len(s) :]) if s != w and s[-1:].isalnum() and b"<|" not in w else (w,) for s, w in zip(stems, new, strict=True)]
+                self._learn({p for parts in cut for p in parts if p not in self.known})
+                self.known.update((w, b"".join(self.known[p] for p in parts)) for w, parts in zip(new, cut, strict=True))
             yield b"".join(map(self.known.__getitem__, words))
 
+    def _learn(self, words: set[bytes]) -> None:
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
+        self.known.update(zip(words, [np.array(f.ids, "<u4").tobytes() for f in found], strict=True))
+
 
 @lru_cache(maxsize=1)
 def word_tokenizer(path: str) -> WordTokenizer:

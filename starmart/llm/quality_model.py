@@ -161,8 +161,8 @@ def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_ROWS) -> Addit
     # At most max_rows pairs of numbers: always small enough to broadcast.
     found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     measured = found.select("quality", F.pandas_udf(_features, "array<double>")("text").alias("x")).toPandas()
-    x = np.array(measured["x"].tolist(), float).reshape(len(measured), -1)
-    return fit(x if len(x) else np.empty((0, len(features(count_texts([""]))[0]))), measured["quality"].to_numpy(float))
+    x = np.array(measured["x"].tolist(), float) if len(measured) else features(count_texts([]))
+    return fit(x, measured["quality"].to_numpy(float))
 
 
 def _features(texts: pd.Series) -> pd.Series:
