@@ -109,17 +109,20 @@ def _rate(moves: Mapping[str, float]) -> Column:
 def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> dict[str, float]:
     """How far to move the rates for each domain so that expected tokens have the ``targets`` as shares.
 
-    The total is the largest at which no domain needs more tokens than it has.
+    The total leaves the domain with the largest share whole.  A domain that
+    has fewer tokens than its share keeps them all, and costs the others none.
     """
     def expected(rate: Column) -> dict[str, float]:
         return mixed.agg(*[F.coalesce(F.sum(F.col(d) * F.col("n_tokens") * rate), F.lit(0.0)).alias(d) for d in targets]).first().asDict()
 
     has = expected(F.lit(1.0))
-    total = min((has[d] / share for d, share in targets.items() if share > 0), default=0.0)
+    lead = max(targets, key=targets.get)
+    total = has[lead] / targets[lead]
+    wanted = {d: min(share * total, has[d]) for d, share in targets.items()}
     moves, before = dict.fromkeys(targets, 0.0), dict.fromkeys(targets, math.inf)
     for _ in range(steps):
         now = expected(_rate(moves))
-        errors = {d: now[d] - share * total for d, share in targets.items()}
+        errors = {d: now[d] - wanted[d] for d in targets}
         # Done, or as near as documents that belong to several domains allow.
         if max(abs(before[d] - e) for d, e in errors.items()) <= 5e-4 * total:
             break

@@ -149,6 +149,9 @@ def test_mix_meets_its_targets(spark):
     tokens = rows["rate"] * rows["n_tokens"]
     shares = [(tokens * rows[d]).sum() / tokens.sum() for d in domains]
     assert abs(shares[1] - 0.2) < 0.02 and rows["rate"][:200].min() > 0.95
+    # A domain with hardly any documents does not hold the others down.
+    scarce = mixing.mix(table(spark, texts[:201]), labels, {"clean": 0.8, "toxic": 0.2}, domains).toPandas()
+    assert scarce["kept"].sum() >= 195
     none = labels.limit(0)
     assert mixing.mix(table(spark, texts), none, {"clean": 0.5, "toxic": 0.5}, domains).count() == len(texts)
     assert mixing.keep_mix(table(spark, []), labels).columns == ["doc_id", "text", "failed", "words"]
