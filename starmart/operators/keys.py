@@ -5,47 +5,21 @@ business-key order, where ``start`` is the largest key already in the
 target.  The numbering depends only on the key values, never on how the rows
 happen to be partitioned, so a rerun gives the same keys.
 
-A global ``row_number()`` moves every row into one task.  That is fine for a
-few hundred thousand rows and wrong for a billion, so above
-``rows_per_bucket`` the rows are cut into ordered buckets by approximate
-quantiles of the first key column; each bucket is ranked in its own task and
-shifted by the number of rows in the buckets before it.  Rows with equal
-first key values always share a bucket, so the result equals the global
-ranking exactly.
+Rows are dealt into ranges of the whole business key, ranked within their
+range, and shifted by the number of rows in the ranges before it.  This works
+alike for keys of any type and tables of any size.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-# A bucket of this many rows is sorted comfortably inside one task.
-ROWS_PER_BUCKET = 1_000_000
-
-# An upper bound on the rows a load will number, when the caller knows one
-# (for example from a check that already scanned the source).
-_ROW_BOUND: ContextVar[int | None] = ContextVar("row_bound", default=None)
-
-
-@contextmanager
-def row_bound(n: int | None) -> Iterator[None]:
-    """Within this block, ``assign_keys`` may take at most ``n`` rows as
-    given and skip counting them."""
-    token = _ROW_BOUND.set(n)
-    try:
-        yield
-    finally:
-        _ROW_BOUND.reset(token)
-
-
-_NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.DecimalType, T.FloatType, T.DoubleType)
+from starmart.sources.locations import shared_root
 
 
 def _order(cols: Sequence[str]) -> list[Column]:
@@ -79,45 +53,25 @@ def max_key(target: DataFrame | None, key: str) -> int:
 
 
 def assign_keys(
-    rows: DataFrame,
-    key: str,
-    order_by: Sequence[str],
-    start: int = 0,
-    rows_per_bucket: int = ROWS_PER_BUCKET,
+    rows: DataFrame, key: str, order_by: Sequence[str], start: int = 0, partitions: int | None = None
 ) -> DataFrame:
     """Add ``key`` numbering ``rows`` from ``start + 1`` in ``order_by`` order.
 
     ``order_by`` must identify a row (the business key); NULLs sort first.
+    ``partitions`` is the number of ranges, by default the session's number of
+    shuffle partitions.
     """
-    order_by = list(order_by)
-    bound = _ROW_BOUND.get()
-    n = bound if bound is not None and bound <= rows_per_bucket else rows.count()
-    if n <= rows_per_bucket:
-        w = Window.orderBy(*_order(order_by))
-        return rows.withColumn(key, (F.row_number().over(w) + F.lit(start)).cast("long"))
-
-    first = order_by[0]
-    if not isinstance(rows.schema[first].dataType, _NUMERIC):
-        raise TypeError(f"distributed key assignment needs a numeric first key column, got {first}")
-    buckets = math.ceil(n / rows_per_bucket)
-    probe = rows.select(F.col(first).cast("double").alias("_v")).where(F.col("_v").isNotNull())
-    cuts = probe.approxQuantile("_v", [i / buckets for i in range(1, buckets)], 1.0 / (4 * buckets))
-    splits = [-math.inf] + sorted(set(cuts)) + [math.inf]
-    if len(splits) < 3:
-        splits = [-math.inf, 0.0, math.inf]
-    # NULL keys sort first, so they join the lowest bucket.
-    staged = rows.withColumn("_v", F.coalesce(F.col(first).cast("double"), F.lit(-math.inf)))
-    staged = Bucketizer(splits=splits, inputCol="_v", outputCol="_b").transform(staged).drop("_v")
-    # Bucket sizes: one small row per bucket, so the driver sees only counts.
-    sizes = sorted((int(r["_b"]), int(r["n"])) for r in staged.groupBy("_b").agg(F.count(F.lit(1)).alias("n")).collect())
+    spark, order = rows.sparkSession, _order(order_by)
+    ranged = rows.repartitionByRange(partitions, *order) if partitions else rows.repartitionByRange(*order)
+    # Stored once in shared storage, so that counting and numbering see the same ranges.
+    shared_root(spark)
+    ranged = ranged.withColumn("_range", F.spark_partition_id()).checkpoint()
     offsets, running = [], start
-    for b, c in sizes:
-        offsets.append((float(b), running))
-        running += c
-    spark = rows.sparkSession
-    offset_df = spark.createDataFrame(offsets, "_b double, _offset long")
-    w = Window.partitionBy("_b").orderBy(*_order(order_by))
-    ranked = staged.join(F.broadcast(offset_df), "_b").withColumn(
-        key, (F.row_number().over(w) + F.col("_offset")).cast("long")
-    )
-    return ranked.drop("_b", "_offset")
+    for r in sorted(ranged.groupBy("_range").count().collect()):
+        offsets.append((r["_range"], running))
+        running += r["count"]
+    before = spark.createDataFrame(offsets, "_range int, _offset long")
+    rank = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    # One row for each range: as few as there are partitions.
+    numbered = ranged.withColumn("_rank", rank).join(F.broadcast(before), "_range")
+    return numbered.withColumn(key, (F.col("_rank") + F.col("_offset")).cast("long")).drop("_range", "_rank", "_offset")

@@ -21,18 +21,13 @@ from __future__ import annotations
 import json
 import uuid
 from dataclasses import dataclass
-from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators.merge import AFFECTED
 from starmart.sources import files
-
-
-def utc_now() -> datetime:
-    """Current UTC time as a zone-less value, to microseconds."""
-    return datetime.now(timezone.utc).replace(tzinfo=None)
+from starmart.sources.locations import utc_now
 
 
 @dataclass(frozen=True)
