@@ -2,10 +2,11 @@
 
 A micro-batch writes only the rows it changed, into a fresh folder
 ``batch_id=<n>/attempt=<id>``, and then a commit marker
-``_committed/<n>-<id>``.  Readers see committed attempts only.  A batch
-replayed after a restart finds its marker and writes nothing again (the
-replay would produce the same rows); an attempt that stopped before its
-marker is simply never read.  Nothing is ever overwritten or removed.  The
+``_committed/<n>-<id>``.  Readers see one committed attempt of each batch,
+the first.  A batch replayed after a restart runs in full, because Spark must
+store its streaming state again, and commits another attempt with the same
+rows; an attempt that stopped before its marker is simply never read.
+Nothing is ever overwritten or removed.  The
 table's current state is the newest row per key over all committed batches.
 """
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from starmart.sources import files
+from starmart.sources.locations import utc_now
 
 
 def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
@@ -37,21 +39,20 @@ def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_
 
 
 def committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """Committed attempt of every batch written under ``path``."""
-    out = {}
-    for name in files.list_names(spark, f"{path.rstrip('/')}/_committed"):
+    """First committed attempt of every batch written under ``path``."""
+    out: dict[int, str] = {}
+    for name in sorted(files.list_names(spark, f"{path.rstrip('/')}/_committed")):
         batch, _, attempt = name.partition("-")
-        out[int(batch)] = attempt
+        out.setdefault(int(batch), attempt)
     return out
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
-    """Write one micro-batch's changed rows once; a replay writes nothing."""
+    """Write one micro-batch's changed rows as a new attempt and commit it."""
     spark = df.sparkSession
     root = path.rstrip("/")
-    if batch_id in committed(spark, root):
-        return
-    attempt = uuid.uuid4().hex
+    # Names start with the time, so the first attempt has the smallest.
+    attempt = f"{utc_now():%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex}"
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -156,7 +156,7 @@ def stream_inspections_fact(
             .distinct()
         )
         months = touched.select(F.trunc("day", "MM").alias("month")).distinct()
-        seen = seen.join(F.broadcast(months), "month", "left_semi")
+        seen = seen.join(months, "month", "left_semi")
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
         rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
         cells = inspections.fact_cells(ctx, src.with_table("proceeding_violations", rows))

@@ -7,8 +7,13 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from starmart import DEFAULT_LOAD_TIME
+from starmart.operators.loader import LoadContext
 from starmart.plans import inspections, retail, sales
-from starmart.streaming import facts
+from starmart.sources.reader import read_sources
+from starmart.sources.schemas import SOURCE_DDL
+from starmart.streaming import changelog, facts
+from starmart.streaming.changelog import stream_source
 
 STREAMED = ("order_lines", "proceeding_violations", "shoppers")
 
@@ -56,11 +61,6 @@ def test_streaming_customer_dimension(spark, sf001, split_folder):
 def test_streaming_sales_fact_resumes_after_a_stop(spark, sf001, scratch):
     from datetime import datetime
 
-    from starmart.operators.loader import LoadContext
-    from starmart.sources.reader import read_sources
-    from starmart.sources.schemas import SOURCE_DDL
-    from starmart.streaming.changelog import stream_source
-
     src = read_sources(spark, sf001)
     ctx = LoadContext(spark, scratch, datetime(2025, 2, 1))
     sales.load_dim_product(ctx, src)
@@ -83,3 +83,52 @@ def test_streaming_sales_fact_resumes_after_a_stop(spark, sf001, scratch):
     run()
     got = facts.read_sales_fact(spark, os.path.join(scratch, "out"))
     assert _rows(got) == _rows(sales.sales_fact(spark, sf001))
+
+
+def _start_inspections(spark, src, ctx, inbox, scratch):
+    violations = stream_source(spark, inbox, "proceeding_violations", SOURCE_DDL["proceeding_violations"], 2)
+    paths = [os.path.join(scratch, p) for p in ("out", "seen", "cp")]
+    facts.stream_inspections_fact(ctx, src, violations, *paths)
+
+
+def _start_sales(spark, src, ctx, inbox, scratch):
+    lines = stream_source(spark, inbox, "order_lines", SOURCE_DDL["order_lines"], 2)
+    facts.stream_sales_fact(ctx, src, lines, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+
+
+def _start_customers(spark, src, ctx, inbox, scratch):
+    shoppers = stream_source(spark, inbox, "shoppers", SOURCE_DDL["shoppers"], 2)
+    facts.stream_customer_dimension(shoppers, os.path.join(scratch, "out"), os.path.join(scratch, "cp"))
+
+
+@pytest.mark.parametrize(
+    "job,stop",
+    [("sales", "before marker"), ("sales", "after marker"), ("inspections", "after marker"), ("customers", "after marker")],
+)
+def test_one_restart_recovers_from_a_stop_inside_a_batch(spark, sf001, split_folder, scratch, monkeypatch, job, stop):
+    src, ctx = read_sources(spark, sf001), LoadContext(spark, scratch, DEFAULT_LOAD_TIME)
+    if job == "sales":
+        loads, start, read, want = (
+            (sales.load_dim_product, sales.load_dim_territory, sales.load_dim_date), _start_sales, facts.read_sales_fact, sales.sales_fact
+        )
+    elif job == "inspections":
+        loads = inspections.load_dim_polluter, inspections.load_dim_inspector, inspections.load_dim_date
+        start, read, want = _start_inspections, facts.read_inspections_fact, inspections.inspections_fact
+    else:
+        loads, start, read, want = (), _start_customers, facts.read_customer_dimension, retail.retail_dim_customer
+    for load in loads:
+        load(ctx, src)
+    write = changelog.files.write_text
+
+    def stopped(*args):
+        if stop == "after marker":
+            write(*args)
+        raise RuntimeError("stopped for the test")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(changelog.files, "write_text", stopped)
+        with pytest.raises(Exception, match="stopped for the test"):
+            start(spark, src, ctx, split_folder, scratch)
+    start(spark, src, ctx, split_folder, scratch)
+    own = ("customer_key", "load_time") if job == "customers" else ()
+    assert _rows(read(spark, os.path.join(scratch, "out")).drop(*own)) == _rows(want(spark, sf001).drop(*own))
