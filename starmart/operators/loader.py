@@ -27,14 +27,9 @@ from pyspark.sql import functions as F
 
 from starmart.operators.audit import COMPLETED, FAILED, AuditLog
 from starmart.operators.checks import LoadRejected, violation_summary
-from starmart.operators.keys import known_max_key, row_bound
+from starmart.operators.keys import known_max_key
 from starmart.sources.warehouse import Warehouse, WriteStats
 
-# Dimensions up to this many rows are broadcast to lookups and checks.  The
-# count comes from the dimension's commit marker, so the bound is proven
-# before the hint is given; larger dimensions are joined by shuffle.
-BROADCAST_ROWS = 2_000_000
-
 
 @dataclass(frozen=True)
 class ForeignKey:
@@ -95,41 +90,37 @@ class LoadContext:
         return self.target(spec)
 
     def lookup(self, spec: TableSpec, cols: Sequence[str]) -> DataFrame:
-        """Columns of a committed dimension, broadcast when provably small."""
+        """Columns of a committed dimension."""
         home = self.home(spec)
         cur = home.current(spec.name)
         if cur is None:
             raise LoadRejected(f"dimension {spec.name} has not been loaded")
-        df = home.read(spec.name, spec.ddl, cur).select(*cols)
-        return F.broadcast(df) if cur.row_count <= BROADCAST_ROWS else df
+        return home.read(spec.name, spec.ddl, cur).select(*cols)
 
-    def check_source(self, spec: TableSpec, rows: DataFrame, conflict_rows: DataFrame | None = None) -> int:
+    def check_source(self, spec: TableSpec, rows: DataFrame, conflict_rows: DataFrame | None = None) -> None:
         """Refuse rows that would break the table's declared rules.
 
         Conflicts (one business key on two different rows) are looked for in
         ``conflict_rows`` when given, such as the raw extract the prepared
-        rows were projected from, and otherwise in ``rows``.  Returns the
-        number of prepared rows.
+        rows were projected from, and otherwise in ``rows``.
         """
         keyed = rows if conflict_rows is None else conflict_rows
         summary = violation_summary(rows, spec.required, spec.max_lengths, keyed, spec.keys)
         counts = {r["rule"]: int(r["n"]) for r in summary.collect()}
-        n = counts.pop("rows", None)
+        counts.pop("rows", None)
         broken = {k: v for k, v in counts.items() if v}
         if broken:
             raise LoadRejected(f"{spec.name}: rows break declared rules {broken}")
-        return n
 
-    def check_foreign_keys(self, spec: TableSpec, written: DataFrame, dims: Mapping[str, TableSpec]) -> None:
-        """Every non-null fact key must name a committed dimension row.
+    def check_written(self, spec: TableSpec, written: DataFrame, dims: Mapping[str, TableSpec]) -> None:
+        """Required fact columns must have values, and every non-null fact
+        key must name a committed dimension row.
 
-        All references are tested in one pass: the fact is left-joined to
-        each dimension's key set and the misses are summed.
+        All rules are tested in one pass: the fact is left-joined to each
+        dimension's key set, and misses and NULLs are summed.
         """
-        if not spec.foreign_keys:
-            return
         probe = written
-        misses = []
+        misses = [F.sum(F.col(c).isNull().cast("long")).alias(f"null:{c}") for c in spec.required]
         for i, fk in enumerate(spec.foreign_keys):
             flag = f"_fk{i}"
             # Dimension keys are unique, so the left join keeps one row per fact row.
@@ -148,7 +139,7 @@ class LoadContext:
         row = probe.agg(*misses).first()
         broken = {k: int(v) for k, v in row.asDict().items() if v}
         if broken:
-            raise LoadRejected(f"{spec.name}: fact keys without a dimension row {broken}")
+            raise LoadRejected(f"{spec.name}: fact rows without a required value or dimension row {broken}")
 
     def run(
         self,
@@ -161,19 +152,19 @@ class LoadContext:
         """Load one table; see the module docstring for the steps."""
         entry = self.audit.start(self.run_id, spec.name)
         try:
-            bound = self.check_source(spec, source, conflict_rows) if source is not None else None
-            # The checked rows bound the rows a load can insert, and the
-            # target's commit marker holds its largest surrogate key.
+            if source is not None:
+                self.check_source(spec, source, conflict_rows)
+            # The target's commit marker holds its largest surrogate key.
             home = self.home(spec)
             cur = home.current(spec.name)
             start = None
             if spec.surrogate:
                 start = 0 if cur is None else cur.max_key
-            with row_bound(bound), known_max_key(start):
+            with known_max_key(start):
                 next_state = build(self.target(spec))
                 stats = self.warehouse.stage(spec.name, next_state, spec.ddl, spec.surrogate)
             if spec.foreign_keys:
-                self.check_foreign_keys(spec, self.warehouse.staged(spec.name, stats, spec.ddl), dims or {})
+                self.check_written(spec, self.warehouse.staged(spec.name, stats, spec.ddl), dims or {})
             self.warehouse.commit(spec.name, stats)
         except Exception:
             self.audit.finish(entry, FAILED, 0)
@@ -181,10 +172,3 @@ class LoadContext:
         self.audit.finish(entry, COMPLETED, stats.rows_affected)
         return stats
 
-
-def maybe_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROWS) -> DataFrame:
-    """Hint a broadcast of ``df`` only after counting it: a lookup whose size
-    is not bounded by its declaration must prove it is small first.  Larger
-    inputs are left to a shuffle join (and adaptive execution)."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df

@@ -164,7 +164,8 @@ def update_changed(
     stay as they are.
     """
     columns = target.columns
-    src = source.select(*keys, *tracked).withColumn("_hit", F.lit(True))
+    # Copies of a source row must not multiply target rows.
+    src = source.select(*keys, *tracked).distinct().withColumn("_hit", F.lit(True))
     j = target.alias("t").join(src.alias("s"), _key_match("t", "s", keys), "left")
     hit = F.col("s._hit").isNotNull()
     is_changed = F.coalesce(hit & changed(tracked, "t", "s", null_safe), F.lit(False))

@@ -97,8 +97,8 @@ def product_rows(src: Sources) -> DataFrame:
     cats = src["categories"].select(F.col("category_id").alias("_cat_id"), "category_name")
     p = src["products"]
     return (
-        p.join(F.broadcast(brands), p["model_id"] == F.col("_brand_id"), "left")
-        .join(F.broadcast(cats), p["category_id"] == F.col("_cat_id"), "left")
+        p.join(brands, p["model_id"] == F.col("_brand_id"), "left")
+        .join(cats, p["category_id"] == F.col("_cat_id"), "left")
         .select(
             "product_id",
             F.col("_brand_id").alias("brand_id"),
@@ -135,12 +135,14 @@ def sync_customers(
     ctx: LoadContext, src: Sources, null_safe: bool = False, rows: DataFrame | None = None
 ) -> WriteStats:
     """Overwrite customers whose attributes changed; never insert."""
+    raw = src["shoppers"] if rows is None else rows
     rows = customer_rows(src) if rows is None else rows
     spec = DIM_CUSTOMER
     return ctx.run(
         spec,
         lambda t: update_changed(t, rows, spec.keys, CUSTOMER_ATTRS, ctx.load_time, null_safe),
         source=rows,
+        conflict_rows=raw,
     )
 
 

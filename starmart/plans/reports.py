@@ -41,7 +41,7 @@ def hierarchy_paths(src: Sources, checkpoint_every: int = 8) -> DataFrame:
     checkpoint every few rounds.
     """
     cats = src["categories"].select("category_id", "category_name", "parent_id")
-    parents = F.broadcast(
+    parents = (
         cats.select(
             F.col("category_id").alias("_pid"),
             F.col("category_name").alias("_pname"),

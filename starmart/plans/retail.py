@@ -83,8 +83,8 @@ def product_rows(src: Sources) -> DataFrame:
     brands = src["product_models"].select(F.col("model_id"), F.col("model_name").alias("brand_name"))
     p = src["products"]
     return (
-        p.join(F.broadcast(cats), "category_id")
-        .join(F.broadcast(brands), "model_id")
+        p.join(cats, "category_id")
+        .join(brands, "model_id")
         .select(
             "product_id",
             F.col("model_id").alias("brand_id"),
@@ -105,8 +105,10 @@ def customer_rows(src: Sources) -> DataFrame:
 
 def load_dim_product(ctx: LoadContext, src: Sources) -> WriteStats:
     rows = product_rows(src)
-    spec = DIM_PRODUCT
-    return ctx.run(spec, lambda t: upsert(t, rows, spec.keys, ctx.load_time, spec.surrogate), source=rows)
+    spec, raw = DIM_PRODUCT, src["products"]
+    return ctx.run(
+        spec, lambda t: upsert(t, rows, spec.keys, ctx.load_time, spec.surrogate), source=rows, conflict_rows=raw
+    )
 
 
 def load_dim_customer(ctx: LoadContext, src: Sources, rows: DataFrame | None = None) -> WriteStats:

@@ -20,7 +20,7 @@ from starmart import DEFAULT_LOAD_TIME
 from starmart.functions.dates import date_key
 from starmart.functions.numbers import money
 from starmart.operators.calendar import daily_calendar
-from starmart.operators.loader import ForeignKey, LoadContext, TableSpec, maybe_broadcast
+from starmart.operators.loader import ForeignKey, LoadContext, TableSpec
 from starmart.operators.merge import insert_missing, upsert
 from starmart.sources.locations import job_root
 from starmart.sources.reader import Sources, read_sources
@@ -99,8 +99,8 @@ def product_rows(src: Sources) -> DataFrame:
     sub = cats.select(F.col("category_id").alias("_sub_id"), F.col("parent_id").alias("_parent_id"))
     top = cats.select(F.col("category_id").alias("_top_id"))
     p = src["products"]
-    kept = p.join(F.broadcast(sub), p["category_id"] == F.col("_sub_id")).join(
-        F.broadcast(top), F.col("_parent_id") == F.col("_top_id")
+    kept = p.join(sub, p["category_id"] == F.col("_sub_id")).join(
+        top, F.col("_parent_id") == F.col("_top_id")
     )
     return kept.select(
         "product_id",
@@ -148,20 +148,22 @@ def counted_lines(src: Sources, products: DataFrame | None = None) -> DataFrame:
     )
     terr = src["territories"].select("territory_id")
     if products is None:
-        products = maybe_broadcast(product_rows(src).select("product_id", "category_id"))
+        products = product_rows(src).select("product_id", "category_id")
     lines = distinct_lines(src["order_lines"]).select("order_id", "line_no", "product_id", "quantity", "line_total")
-    return lines.join(h, "order_id").join(F.broadcast(terr), "territory_id").join(products, "product_id")
+    return lines.join(h, "order_id").join(terr, "territory_id").join(products, "product_id")
 
 
 # ---------------------------------------------------------------------- loads
 
 
 def load_dim_product(ctx: LoadContext, src: Sources, rows: DataFrame | None = None) -> WriteStats:
+    raw = src["products"] if rows is None else rows
     rows = product_rows(src) if rows is None else rows
     return ctx.run(
         DIM_PRODUCT,
         lambda t: upsert(t, rows, DIM_PRODUCT.keys, ctx.load_time, DIM_PRODUCT.surrogate),
         source=rows,
+        conflict_rows=raw,
     )
 
 
@@ -236,11 +238,11 @@ def dropped_lines(src: Sources) -> DataFrame:
     lines = distinct_lines(src["order_lines"]).select("order_id", "line_no", "product_id")
     h = src["order_headers"].select("order_id", "territory_id", "order_date").withColumn("_h", F.lit(True))
     terr = src["territories"].select("territory_id").withColumn("_t", F.lit(True))
-    prod = maybe_broadcast(src["products"].select("product_id").withColumn("_p", F.lit(True)))
-    kept = maybe_broadcast(product_rows(src).select("product_id").withColumn("_k", F.lit(True)))
+    prod = src["products"].select("product_id").withColumn("_p", F.lit(True))
+    kept = product_rows(src).select("product_id").withColumn("_k", F.lit(True))
     j = (
         lines.join(h, "order_id", "left")
-        .join(F.broadcast(terr), "territory_id", "left")
+        .join(terr, "territory_id", "left")
         .join(prod, "product_id", "left")
         .join(kept, "product_id", "left")
     )
@@ -290,7 +292,7 @@ def by_category_month(src: Sources) -> DataFrame:
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("line_total").cast("decimal(38,6)").alias("total_amount"),
     )
-    return agg.join(F.broadcast(cats), "category_id").select(
+    return agg.join(cats, "category_id").select(
         F.col("category_id").cast("int"),
         "category_name",
         F.col("year").cast("int"),
