@@ -9,6 +9,8 @@ stores year and quarter rather than a date key.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -134,8 +136,8 @@ def load_dim_quarter(ctx: LoadContext, src: Sources) -> WriteStats:
     )
 
 
-def fact_cells(ctx: LoadContext, src: Sources) -> DataFrame:
-    """Counted lines summed per product, customer, year and quarter.
+def fact_cells(ctx: LoadContext, src: Sources, period: Sequence[str] = ("year", "quarter")) -> DataFrame:
+    """Counted lines summed per product, customer and ``period`` (year and quarter, or year alone).
 
     A line counts when its header exists and both the customer and the
     product have dimension rows.  Because customer and product are part of
@@ -151,8 +153,7 @@ def fact_cells(ctx: LoadContext, src: Sources) -> DataFrame:
     agg = keyed.groupBy(
         "product_key",
         "customer_key",
-        F.year("order_date").cast("int").alias("year"),
-        F.quarter("order_date").cast("int").alias("quarter"),
+        *[F.date_part(F.lit(p), "order_date").cast("int").alias(p) for p in period],
     ).agg(
         F.count_distinct("order_id").cast("long").alias("total_orders"),
         F.sum(net).alias("_net"),
@@ -163,8 +164,7 @@ def fact_cells(ctx: LoadContext, src: Sources) -> DataFrame:
     return agg.select(
         "product_key",
         "customer_key",
-        "year",
-        "quarter",
+        *period,
         "total_orders",
         F.col("_net").cast("long").alias("total_sales_amount"),
         F.when(F.col("customer_key").isNotNull(), one).otherwise(0).alias("num_customers"),
@@ -228,6 +228,18 @@ def retail_fact_rerun(spark: SparkSession, folder: str) -> DataFrame:
     return ctx.read(FACT_REPORTS)
 
 
+def retail_fact_quarter_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """The retail fact by year instead of quarter.
+
+    Of the stored measures only the number of orders adds up: the others are
+    truncated sums, distinct counts and rounded means.  All are therefore taken
+    from the lines again, in one aggregation with the fact's own rules."""
+    ctx, src = _context(spark, "retail_fact_quarter_rollup"), read_sources(spark, folder)
+    load_dim_product(ctx, src)
+    load_dim_customer(ctx, src)
+    return fact_cells(ctx, src, period=("year",))
+
+
 def refresh_retail_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh the whole retail mart; one row per written table."""
     ctx = _context(spark, "refresh_retail_mart")
@@ -286,6 +298,14 @@ FROM cells
 
 RETAIL_FACT_RERUN_SQL = RETAIL_FACT_SQL
 
+RETAIL_FACT_QUARTER_ROLLUP_SQL = (
+    RETAIL_FACT_SQL.replace("CAST(quarter(h.order_date) AS INTEGER) AS quarter, ", "")
+    .replace("year, quarter", "year")
+    .replace("GROUP BY 1, 2, 3, 4", "GROUP BY 1, 2, 3")
+    .replace(""" AS average_price,
+       TIMESTAMP '2025-02-01 00:00:00' AS load_time""", " AS average_price")
+)
+
 REFRESH_RETAIL_MART_SQL = """
 WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_lines),
 s AS (SELECT DISTINCT customer_id FROM shoppers),

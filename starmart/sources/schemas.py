@@ -64,3 +64,10 @@ SOURCE_KEYS = {
 
 SOURCE_TABLES = tuple(SOURCE_DDL)
 
+# Customer states taken at different times: a source of the customer history
+# only, and not part of an extract of the operational tables.
+SOURCE_DDL["shopper_extracts"] = (
+    "customer_id bigint, extracted_at timestamp_ntz, first_name string, last_name string, phone string, "
+    "email string, street string, city string, state string, zip_code string"
+)
+

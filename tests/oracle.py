@@ -13,6 +13,7 @@ import duckdb
 TABLES = (
     "categories", "product_models", "territories", "ship_methods", "products", "shoppers",
     "order_headers", "order_lines", "employees", "polluters", "proceedings", "proceeding_violations",
+    "shopper_extracts",
 )
 
 

@@ -7,7 +7,7 @@ import pytest
 from oracle import compare
 from starmart.plans import incremental as inc
 from starmart.plans import inspections as ins
-from starmart.plans import quality, reports, retail, sales
+from starmart.plans import history, quality, reports, retail, sales, shopping
 from starmart.plans import shipments as shp
 
 CASES = {
@@ -51,13 +51,21 @@ CASES = {
     "source_orphan_keys": (quality.source_orphan_keys, quality.SOURCE_ORPHAN_KEYS_SQL),
     "source_domain_violations": (quality.source_domain_violations, quality.SOURCE_DOMAIN_VIOLATIONS_SQL),
     "source_duplicate_keys": (quality.source_duplicate_keys, quality.SOURCE_DUPLICATE_KEYS_SQL),
+    "repeat_offenders": (ins.repeat_offenders, ins.REPEAT_OFFENDERS_SQL),
+    "customer_retention_by_cohort": (shopping.customer_retention_by_cohort, shopping.CUSTOMER_RETENTION_BY_COHORT_SQL),
+    "products_bought_together": (shopping.products_bought_together, shopping.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    "retail_fact_quarter_rollup": (retail.retail_fact_quarter_rollup, retail.RETAIL_FACT_QUARTER_ROLLUP_SQL),
+    "dimension_history": (history.dimension_history, history.DIMENSION_HISTORY_SQL),
+    "sales_by_city_at_order_time": (history.sales_by_city_at_order_time, history.SALES_BY_CITY_AT_ORDER_TIME_SQL),
     "category_hierarchy_paths": (reports.category_hierarchy_paths, reports.CATEGORY_HIERARCHY_PATHS_SQL),
 }
 
 # The tables with NULLs, repeated rows and repeated keys, for the loads
 # whose inclusion rules they stress most.
 ODD = ("sales_fact", "shipments_fact", "inspections_fact", "retail_fact", "incremental_fact",
-       "sales_dropped_lines", "shipments_dropped_lines", "source_duplicate_keys", "retail_dim_customer")
+       "sales_dropped_lines", "shipments_dropped_lines", "source_duplicate_keys", "retail_dim_customer",
+       "repeat_offenders", "customer_retention_by_cohort", "products_bought_together", "retail_fact_quarter_rollup",
+       "dimension_history", "sales_by_city_at_order_time")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
