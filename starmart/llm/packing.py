@@ -8,7 +8,8 @@ exactly.  Pieces come longest first, and a sequence is opened only when no
 open one has room.
 
 Placing needs lengths alone, and is done apart for groups of about
-``GROUP_ROWS`` documents; each group ends with one or two sequences that are
+``GROUP_ROWS`` documents, or fewer if their tokens are carried along and their
+texts are long (``GROUP_BYTES``), so that a group always fits in a task.  Each group ends with one or two sequences that are
 not full, some 0.02 per cent of all.
 """
 
@@ -27,7 +28,7 @@ from tokenizers import Tokenizer
 
 LENGTH = 4096
 END_ID = 1
-GROUP_ROWS = 20_000
+GROUP_ROWS, GROUP_BYTES = 20_000, 128 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose tokens a worker remembers.
 KNOWN_WORDS = 700_000
@@ -154,7 +155,9 @@ def pack(pieces: DataFrame, groups: int, capacity: int = LENGTH) -> DataFrame:
 
 def pack_documents(docs: DataFrame, tokenizer: str | None = None, length: int = LENGTH, with_ids: bool = True) -> DataFrame:
     """The pieces of all ``docs`` (see ``tokenize``), each with its place in a sequence of ``length`` tokens."""
-    groups = max(1, round(docs.count() / GROUP_ROWS))
+    size = F.sum(F.octet_length("text")) if with_ids else F.lit(0)
+    rows, text_bytes = docs.agg(F.count(F.lit(1)), size).first()
+    groups = max(1, round(rows / GROUP_ROWS), -(-(text_bytes or 0) // GROUP_BYTES))
     return pack(tokenize(docs, tokenizer or default_tokenizer(), length, with_ids=with_ids), groups, length)
 
 
