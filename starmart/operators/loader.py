@@ -51,6 +51,8 @@ class TableSpec:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
+    # Stored by the values of this column; a load replaces the values it returns rows for.
+    partition_by: str | None = None
 
 
 class LoadContext:
@@ -162,7 +164,7 @@ class LoadContext:
                 start = 0 if cur is None else cur.max_key
             with known_max_key(start):
                 next_state = build(self.target(spec))
-                stats = self.warehouse.stage(spec.name, next_state, spec.ddl, spec.surrogate)
+                stats = self.warehouse.stage(spec.name, next_state, spec.ddl, spec.surrogate, spec.partition_by)
             if spec.foreign_keys:
                 self.check_written(spec, self.warehouse.staged(spec.name, stats, spec.ddl), dims or {})
             self.warehouse.commit(spec.name, stats)

@@ -8,6 +8,12 @@ store its streaming state again, and commits another attempt with the same
 rows; an attempt that stopped before its marker is simply never read.
 Nothing is ever overwritten or removed.  The
 table's current state is the newest row per key over all committed batches.
+
+Every ``SNAPSHOT_EVERY`` batches the current state is written as a snapshot,
+``_snapshots/before=<n>/attempt=<id>``, with a marker of its own.  Readers take
+the newest snapshot and the batches after it, so the work of a batch does not
+grow with the number of batches before it.  A stop while a snapshot is written
+leaves no marker, and the one before it stays in use.
 """
 
 from __future__ import annotations
@@ -22,6 +28,8 @@ from pyspark.sql import types as T
 from starmart.sources import files
 from starmart.sources.locations import utc_now
 
+SNAPSHOT_EVERY = 10
+
 
 def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_per_batch: int | None = None) -> DataFrame:
     """A source table as a stream of Parquet files with a declared schema.
@@ -38,21 +46,25 @@ def stream_source(spark: SparkSession, folder: str, table: str, ddl: str, files_
     return reader.option("pathGlobFilter", f"{table}.parquet").parquet(folder)
 
 
-def committed(spark: SparkSession, path: str) -> dict[int, str]:
-    """First committed attempt of every batch written under ``path``."""
+def committed(spark: SparkSession, path: str, markers: str = "_committed") -> dict[int, str]:
+    """First committed attempt of every batch (or snapshot) written under ``path``."""
     out: dict[int, str] = {}
-    for name in sorted(files.list_names(spark, f"{path.rstrip('/')}/_committed")):
+    for name in sorted(files.list_names(spark, f"{path.rstrip('/')}/{markers}")):
         batch, _, attempt = name.partition("-")
         out.setdefault(int(batch), attempt)
     return out
 
 
+def _attempt() -> str:
+    """A new attempt's name; names start with the time, so the first has the smallest."""
+    return f"{utc_now():%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex}"
+
+
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[str] = ()) -> None:
     """Write one micro-batch's changed rows as a new attempt and commit it."""
     spark = df.sparkSession
     root = path.rstrip("/")
-    # Names start with the time, so the first attempt has the smallest.
-    attempt = f"{utc_now():%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex}"
+    attempt = _attempt()
     writer = df.write.mode("errorifexists")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -60,18 +72,28 @@ def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: Sequence[
     files.write_text(spark, f"{root}/_committed", f"{batch_id}-{attempt}", "")
 
 
-def read_batches(spark: SparkSession, path: str, ddl: str, before: int | None = None) -> DataFrame:
+def write_changes(df: DataFrame, path: str, batch_id: int, keys: Sequence[str], ddl: str) -> None:
+    """Write one micro-batch's changed rows, and a snapshot when one is due."""
+    write_batch(df, path, batch_id)
+    if (batch_id + 1) % SNAPSHOT_EVERY == 0:
+        spark, root, attempt = df.sparkSession, path.rstrip("/"), _attempt()
+        state = read_latest(spark, root, keys, ddl, before=batch_id + 1)
+        state.write.mode("errorifexists").parquet(f"{root}/_snapshots/before={batch_id + 1}/attempt={attempt}")
+        files.write_text(spark, f"{root}/_snapshots_committed", f"{batch_id + 1}-{attempt}", "")
+
+
+def read_batches(spark: SparkSession, path: str, ddl: str, before: int | None = None, since: int = 0) -> DataFrame:
     """All committed rows under ``path`` with their ``batch_id`` (only the
-    batches before ``before``, when given)."""
+    batches from ``since`` on and before ``before``, when given)."""
     root = path.rstrip("/")
     done = committed(spark, root)
     schema = T.StructType(
         list(spark.createDataFrame([], ddl).schema.fields)
         + [T.StructField("batch_id", T.LongType()), T.StructField("attempt", T.StringType())]
     )
-    keep = sorted((b, a) for b, a in done.items() if before is None or b < before)
+    keep = sorted((b, a) for b, a in done.items() if b >= since and (before is None or b < before))
     if not keep:
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], schema).drop("attempt")
     paths = [f"{root}/batch_id={b}/attempt={a}" for b, a in keep]
     return spark.read.schema(schema).option("basePath", root).parquet(*paths).drop("attempt")
 
@@ -82,7 +104,12 @@ def read_latest(
     """The newest row per key over the batches written so far (or those
     before batch ``before``).  Keys compare null-safely, as grouping does."""
     empty = spark.createDataFrame([], ddl)
-    log = read_batches(spark, path, ddl, before)
+    snapshots = committed(spark, path, "_snapshots_committed")
+    since = max((n for n in snapshots if before is None or n <= before), default=0)
+    log = read_batches(spark, path, ddl, before, since)
+    if since:
+        folder = f"{path.rstrip('/')}/_snapshots/before={since}/attempt={snapshots[since]}"
+        log = log.unionByName(spark.read.schema(ddl).parquet(folder).withColumn("batch_id", F.lit(-1).cast("long")))
     others = [c for c in empty.columns if c not in keys]
     latest = log.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col("batch_id")).alias("_row"))
     return latest.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in others]).select(

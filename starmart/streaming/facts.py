@@ -1,11 +1,11 @@
 """Streaming jobs that keep facts and a dimension current as rows arrive.
 
-All three read their stream as Parquet files, write their output as a keyed
+All read their stream as Parquet files, write their output as a keyed
 change log (see ``changelog``) from ``foreachBatch`` and keep progress in a
 checkpoint folder, so a restart resumes without losing or double-counting
 rows.  After the whole stream is consumed each output equals the batch load.
 
-- Sales fact: order lines are de-duplicated by Spark's streaming state,
+- Sales and shipments facts: order lines are de-duplicated by Spark's streaming state,
   joined to the static headers and dimensions, and summed per cell in
   update mode; every micro-batch writes the cells whose totals changed.
 - Inspections fact: the averages depend on per-proceeding totals, which a
@@ -27,13 +27,13 @@ from starmart.functions.numbers import money
 from starmart.functions.text import full_name, ts_literal
 from starmart.operators.checks import LoadRejected, conflicting_keys
 from starmart.operators.keys import assign_keys, max_key
-from starmart.operators.loader import LoadContext
-from starmart.plans import inspections, retail, sales
+from starmart.operators.loader import LoadContext, TableSpec
+from starmart.plans import inspections, retail, sales, shipments
 from starmart.sources.locations import job_root
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.schemas import SOURCE_DDL
 from starmart.sources.warehouse import utc_now
-from starmart.streaming.changelog import read_batches, read_latest, stream_source, write_batch
+from starmart.streaming.changelog import read_batches, read_latest, stream_source, write_batch, write_changes
 
 
 def _run(query) -> None:
@@ -45,48 +45,36 @@ def _run(query) -> None:
 # ------------------------------------------------------------------ sales
 
 
-def stream_sales_fact(
+def _stream_cells(
     ctx: LoadContext,
-    src: Sources,
+    spec: TableSpec,
     lines: DataFrame,
+    orders: DataFrame,
+    products: DataFrame,
     out_path: str,
     checkpoint: str,
-    available_now: bool = True,
+    available_now: bool,
 ):
-    """Start the streaming sales fact over a stream of order lines.
+    """Start summing a stream of order lines per cell of the fact ``spec``.
 
-    The dimensions must already be committed in ``ctx``.  Returns the
-    started query (already finished when ``available_now``).
+    ``orders`` and ``products`` hold the counted orders and products with the
+    dimension keys they give a line.
     """
-    h = src["order_headers"].where(F.col("order_date").isNotNull()).select("order_id", "territory_id", "order_date")
-    prod = ctx.lookup(sales.DIM_PRODUCT, ["product_id", "product_key"])
-    terr = ctx.lookup(sales.DIM_TERRITORY, ["territory_id", "territory_key"])
-    days = ctx.lookup(sales.DIM_DATE, ["date_key"])
     counted = (
         lines.dropDuplicates(["order_id", "line_no"])
         .select("order_id", "product_id", "quantity", "line_total")
-        .join(h, "order_id")
-        .join(terr, "territory_id")
-        .join(prod, "product_id")
-        .withColumn("date_key", date_key("order_date"))
-        .join(days, "date_key", "left_semi")
+        .join(orders, "order_id")
+        .join(products, "product_id")
     )
-    cells = counted.groupBy("territory_key", "product_key", "date_key").agg(
+    cells = counted.groupBy(*spec.keys).agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         F.sum("line_total").alias("_amount"),
     )
     stamp = ts_literal(ctx.load_time)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        out = batch.select(
-            "territory_key",
-            "product_key",
-            "date_key",
-            "total_quantity",
-            money("_amount").alias("total_amount"),
-            stamp.alias("load_time"),
-        )
-        write_batch(out, out_path, batch_id)
+        out = batch.select(*spec.keys, "total_quantity", money("_amount").alias("total_amount"), stamp.alias("load_time"))
+        write_changes(out, out_path, batch_id, spec.keys, spec.ddl)
 
     writer = cells.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -96,6 +84,29 @@ def stream_sales_fact(
     return q
 
 
+def stream_sales_fact(
+    ctx: LoadContext,
+    src: Sources,
+    lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Start the streaming sales fact over a stream of order lines.
+
+    The dimensions must already be committed in ``ctx``.  Returns the
+    started query (already finished when ``available_now``).
+    """
+    h = src["order_headers"].where(F.col("order_date").isNotNull()).select("order_id", "territory_id", "order_date")
+    terr = ctx.lookup(sales.DIM_TERRITORY, ["territory_id", "territory_key"])
+    days = ctx.lookup(sales.DIM_DATE, ["date_key"])
+    orders = h.join(terr, "territory_id").withColumn("date_key", date_key("order_date")).join(days, "date_key", "left_semi")
+    return _stream_cells(
+        ctx, sales.FACT_SALES, lines, orders.select("order_id", "territory_key", "date_key"),
+        ctx.lookup(sales.DIM_PRODUCT, ["product_id", "product_key"]), out_path, checkpoint, available_now,
+    )
+
+
 def read_sales_fact(spark: SparkSession, out_path: str) -> DataFrame:
     return read_latest(spark, out_path, sales.FACT_SALES.keys, sales.FACT_SALES.ddl)
 
@@ -113,6 +124,56 @@ def streaming_sales_fact(spark: SparkSession, folder: str, files_per_batch: int
     return read_sales_fact(spark, f"{root}/fact_sales_stream")
 
 
+# -------------------------------------------------------------- shipments
+
+
+def stream_shipments_fact(
+    ctx: LoadContext,
+    src: Sources,
+    lines: DataFrame,
+    out_path: str,
+    checkpoint: str,
+    available_now: bool = True,
+):
+    """Start the streaming shipments fact over a stream of order lines.
+
+    The dimensions must already be committed in ``ctx``, the shared territory
+    dimension included.
+    """
+    terr = ctx.lookup(shipments.DIM_TERRITORY, ["territory_id", "territory_key"])
+    method = ctx.lookup(shipments.DIM_SHIP_METHOD, ["ship_method_id", "ship_method_key"])
+    model = ctx.lookup(shipments.DIM_PRODUCT_MODEL, [F.col("product_model_id").alias("model_id"), "product_model_key"])
+    days = ctx.lookup(shipments.DIM_SHIP_DATE, [F.col("date_key").alias("ship_date_key")])
+    orders = (
+        shipments.shipped_headers(src)
+        .join(terr, "territory_id")
+        .join(method, "ship_method_id")
+        .withColumn("ship_date_key", date_key("ship_date"))
+        .join(days, "ship_date_key", "left_semi")
+        .select("order_id", "territory_key", "ship_method_key", "ship_date_key")
+    )
+    products = src["products"].select("product_id", "model_id").join(model, "model_id").drop("model_id")
+    return _stream_cells(ctx, shipments.FACT_SHIPMENTS, lines, orders, products, out_path, checkpoint, available_now)
+
+
+def read_shipments_fact(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_latest(spark, out_path, shipments.FACT_SHIPMENTS.keys, shipments.FACT_SHIPMENTS.ddl)
+
+
+def streaming_shipments_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the order lines of a source folder into the shipments fact."""
+    root = job_root(spark, "streaming_shipments_fact")
+    ctx = LoadContext(spark, root, DEFAULT_LOAD_TIME)
+    src = read_sources(spark, folder)
+    sales.load_dim_territory(ctx, src)
+    shipments.load_dim_ship_method(ctx, src)
+    shipments.load_dim_product_model(ctx, src)
+    shipments.load_dim_ship_date(ctx, src)
+    lines = stream_source(spark, folder, "order_lines", SOURCE_DDL["order_lines"], files_per_batch)
+    stream_shipments_fact(ctx, src, lines, f"{root}/fact_shipments_stream", f"{root}/_checkpoints/fact_shipments")
+    return read_shipments_fact(spark, f"{root}/fact_shipments_stream")
+
+
 # ------------------------------------------------------------ inspections
 
 
@@ -160,7 +221,8 @@ def stream_inspections_fact(
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
         rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
         cells = inspections.fact_cells(ctx, src.with_table("proceeding_violations", rows))
-        write_batch(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id)
+        spec = inspections.FACT_REPORT
+        write_changes(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id, spec.keys, spec.ddl)
 
     deduped = violations.dropDuplicates(["proceeding_id", "violation_id"])
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -227,7 +289,7 @@ def stream_customer_dimension(
             "load_time", ts_literal(clock())
         )
         fresh = assign_keys(fresh, "customer_key", ["customer_id"], start=max_key(current, "customer_key"))
-        write_batch(matched.unionByName(fresh.select(*matched.columns)), out_path, batch_id)
+        write_changes(matched.unionByName(fresh.select(*matched.columns)), out_path, batch_id, spec.keys, spec.ddl)
 
     writer = shoppers.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer

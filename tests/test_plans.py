@@ -48,3 +48,11 @@ def test_inspection_cells_have_no_expand_and_sum_proceedings_in_place(spark, sf0
     at = next(i for i, l in enumerate(lines) if "HashAggregate(keys=[proceeding_id" in l and "partial_count(1)" in l)
     below = next(l for l in lines[at + 1 :] if "Exchange" in l or "SortMergeJoin" in l)
     assert "SortMergeJoin [proceeding_id" in below
+
+
+def test_violations_are_read_and_shuffled_once(spark, sf001):
+    report = inspections.inspections_monthly_report(spark, sf001)
+    report.collect()
+    lines = _plan(report).split("== Initial Plan ==")[0].splitlines()
+    assert len([l for l in lines if "FileScan" in l and "violation_id" in l]) == 1
+    assert len([l for l in lines if "REPARTITION_BY_COL" in l and "ReusedExchange" not in l]) == 1

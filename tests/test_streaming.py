@@ -9,7 +9,7 @@ import pytest
 
 from starmart import DEFAULT_LOAD_TIME
 from starmart.operators.loader import LoadContext
-from starmart.plans import inspections, retail, sales
+from starmart.plans import inspections, retail, sales, shipments
 from starmart.sources.reader import read_sources
 from starmart.sources.schemas import SOURCE_DDL
 from starmart.streaming import changelog, facts
@@ -45,6 +45,10 @@ def test_streaming_sales_fact_equals_batch(spark, sf001, split_folder):
     assert _rows(facts.streaming_sales_fact(spark, split_folder, 1)) == _rows(sales.sales_fact(spark, sf001))
 
 
+def test_streaming_shipments_fact_equals_batch(spark, sf001, split_folder):
+    assert _rows(facts.streaming_shipments_fact(spark, split_folder, 1)) == _rows(shipments.shipments_fact(spark, sf001))
+
+
 def test_streaming_inspections_fact_equals_batch(spark, sf001, split_folder):
     got = facts.streaming_inspections_fact(spark, split_folder, 1)
     assert _rows(got) == _rows(inspections.inspections_fact(spark, sf001))
