@@ -3,16 +3,20 @@
 A page's lines are first told apart by markup: those inside ``article`` or
 ``main`` are the article's, and those inside elements that are site furniture
 by their kind or class (menus, footers, adverts, comments and the like) are
-not.  What markup leaves open is decided by comparison with the nearest page
-of the same host by URL path: the two pages' open lines are aligned by their
-longest common subsequence, and the lines they share are the site's, not the
-page's.
+not.  Names that layout and headings carry too, such as ``with-sidebar`` or
+``section-header``, leave a line open, and an element that holds the page's
+article is never furniture.  What markup leaves open is decided by comparison
+with the nearest page of the same host by URL path: the two pages' open lines
+are aligned by their longest common subsequence, and the lines they share are
+the site's, not the page's.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass
 from html import unescape
 
 import pyarrow as pa
@@ -33,53 +37,143 @@ _NAMES = re.compile(r"""\b(?:class|id|role)\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|([^
 _WORD = re.compile("[a-z]+")
 
 ARTICLE = frozenset(["article", "main"])
-FURNITURE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog", "head"])
-# Words in a class, id or role that mark an element as furniture.
+FURNITURE = frozenset(["nav", "header", "footer", "aside", "form", "button", "select", "menu", "dialog"])
+# Words in a class, id or role that mark an element as furniture if the name has no other words.
 FURNITURE_NAMES = frozenset([
-    "ad", "ads", "advert", "adverts", "advertisement", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
-    "consent", "cookie", "cookies", "disclaimer", "footer", "header", "menu", "modal", "nav", "navbar", "navigation",
-    "newsletter", "notice", "popup", "promo", "promotion", "related", "share", "sharing", "sidebar", "social", "sponsor",
-    "sponsored", "subscribe", "toolbar", "widget",
+    "ad", "ads", "advert", "adverts", "advertisement", "breadcrumb", "breadcrumbs", "comment", "comments", "consent", "cookie",
+    "cookies", "footer", "modal", "nav", "navbar", "navigation", "newsletter", "popup", "promo", "share", "sharing", "sidebar",
+    "sponsor", "sponsored", "subscribe", "toolbar",
 ])
+# Words that parts of an article carry as well.
+UNCLEAR_NAMES = frozenset(["banner", "disclaimer", "header", "menu", "notice", "promotion", "related", "social", "widget"])
+# Names of wrappers around the text; a furniture name beside them tells of the layout.
+CONTENT_NAMES = frozenset(["article", "content", "entry", "main", "page", "post", "story"])
 INLINE = frozenset([
     "a", "abbr", "acronym", "b", "bdi", "bdo", "big", "cite", "code", "data", "del", "dfn", "em", "font", "i", "img", "ins",
     "kbd", "label", "mark", "q", "s", "samp", "small", "span", "strike", "strong", "sub", "sup", "time", "tt", "u", "var", "wbr",
 ])
+# Elements that an end tag inside them does not reach out of; parts of a table are bounded by the table alone.
+SCOPES = ("table", "td", "th", "caption")
+TABLE_PARTS = frozenset(["caption", "thead", "tbody", "tfoot", "tr", "td", "th"])
 VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"])
 
 
+# What becomes of the text in an element.
+KEPT, OPEN, GONE = range(3)
+
+
+@dataclass
+class _Furniture:
+    """An element that may be site furniture, and the one around it."""
+
+    clear: bool
+    in_clear: bool  # it or one around it is clear
+    in_article: bool
+    outer: _Furniture | None
+    holds_article: bool = False
+    verdict: int = 0
+
+
+def _is_clear(tag: str, attributes: str, in_article: bool) -> bool | None:
+    """Whether an element's kind and names show that it is furniture; None if nothing speaks for it."""
+    if tag in FURNITURE:
+        return tag != "header" or not in_article  # an article's own header holds its heading
+    names = [set(_WORD.findall(name)) for n in _NAMES.findall(attributes) for name in "".join(n).lower().split()]
+    if not any(n & (FURNITURE_NAMES | UNCLEAR_NAMES) for n in names):
+        return None
+    whole = any(n & FURNITURE_NAMES and n <= FURNITURE_NAMES | UNCLEAR_NAMES for n in names)
+    return whole and not any(len(n) == 1 and n <= CONTENT_NAMES for n in names)
+
+
+class _OpenElements:
+    """The elements that are open at a point of a page, outermost first."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, _Furniture | None]] = []
+        self.places: defaultdict[str, list[int]] = defaultdict(list)
+        self.furniture: _Furniture | None = None  # the innermost
+
+    def last(self, tags: Iterable[str]) -> int:
+        """The place of the innermost open element of these kinds, or -1."""
+        return max((self.places[t][-1] for t in tags if self.places[t]), default=-1)
+
+    def start(self, tag: str, furniture: _Furniture | None) -> None:
+        self.places[tag].append(len(self.stack))
+        self.stack.append((tag, furniture))
+        self.furniture = furniture or self.furniture
+
+    def end(self, tags: Iterable[str], bounds: Iterable[str]) -> None:
+        """End the innermost element of these kinds and all inside it, unless one of ``bounds`` is further in."""
+        place = self.last(tags)
+        if place <= self.last(bounds):
+            return
+        while len(self.stack) > place:
+            tag, furniture = self.stack.pop()
+            self.places[tag].pop()
+            if furniture:
+                self.furniture = furniture.outer
+
+
 def page_lines(html: str | None) -> list[tuple[str, bool]]:
-    """The text blocks of a page outside site furniture, and whether each is inside an article element."""
-    lines: list[tuple[str, bool]] = []
-    parts: list[str] = []
-    article = depth = 0
-    skipped = ""  # the furniture element being left out; depth counts elements of its kind
+    """The text blocks of a page outside site furniture, and whether each is the article's for certain.
+
+    Furniture that holds an article element counts only if the page has
+    another article outside: it is then left out if clear, and else open.
+    """
+    blocks: list[tuple[list[tuple[str, _Furniture | None]], bool]] = []
+    parts: list[tuple[str, _Furniture | None]] = []
+    elements, found = _OpenElements(), []
+    any_article = beside_clear = beside_all = False
 
     def end_line() -> None:
-        text = " ".join("".join(parts).split())
-        if text:
-            lines.append((text, article > 0))
-        parts.clear()
+        if parts:
+            blocks.append((parts.copy(), elements.last(ARTICLE) >= 0))
+            parts.clear()
 
     for m in _TOKEN.finditer(html or ""):
         tag = (m["tag"] or "").lower()
-        if skipped:
-            if tag == skipped:
-                depth += -1 if m["end"] else 1
-                skipped = skipped if depth else ""
-        elif m["text"]:
-            parts.append(unescape(m["text"]))
-        elif tag and tag not in INLINE:
+        if m["text"]:
+            parts.append((unescape(m["text"]), elements.furniture))
+        if not tag:
+            continue
+        if tag not in INLINE:
             end_line()
-            if m["end"]:
-                article = max(0, article - (tag in ARTICLE))
-                continue
-            article += tag in ARTICLE
-        if tag and not skipped and not m["end"] and tag not in VOID and tag not in ARTICLE and tag != "body":
-            names = {w for n in _NAMES.findall(m["attributes"]) for w in _WORD.findall("".join(n).lower())}
-            if tag in FURNITURE or names & FURNITURE_NAMES:
-                skipped, depth = tag, 1
+        if m["end"]:
+            elements.end([tag], () if tag == "table" else ("table",) if tag in TABLE_PARTS else SCOPES)
+            continue
+        if tag in VOID:
+            continue
+        furniture = None
+        if tag in ARTICLE:
+            any_article = True
+            around = elements.furniture
+            if tag == "article":
+                beside_all |= around is None
+                beside_clear |= around is None or not around.in_clear
+            while around and not around.holds_article:
+                around.holds_article, around = True, around.outer
+        elif tag != "body":
+            inside = elements.last(ARTICLE) >= 0
+            clear = _is_clear(tag, m["attributes"], inside)
+            if clear is not None:
+                outer = elements.furniture
+                furniture = _Furniture(clear, clear or outer is not None and outer.in_clear, inside, outer)
+                found.append(furniture)
+        elements.start(tag, furniture)
     end_line()
+
+    for f in found:  # outer ones come first
+        if f.holds_article and not (beside_clear if f.clear else beside_all):
+            own = KEPT
+        else:
+            own = GONE if f.clear or any_article and not (f.holds_article or f.in_article) else OPEN
+        f.verdict = max(own, f.outer.verdict if f.outer else KEPT)
+    lines = []
+    for block, article in blocks:
+        left = [(text, f.verdict if f else KEPT) for text, f in block if not f or f.verdict != GONE]
+        text = " ".join("".join(text for text, _ in left).split())
+        if text:
+            lines.append((text, article and all(verdict == KEPT for _, verdict in left)))
     return lines
 
 

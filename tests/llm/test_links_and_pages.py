@@ -124,3 +124,16 @@ def test_article_text(spark):
     assert got[1] == "Head & tail One two three end" and got[5] == got[6] == "" and got[7] == "only <b> 1 < 2"
     assert {got[2], got[3], got[4]} == {"first", "second", "third"}
     assert page_text.extract_pages(pages.limit(0)).count() == 0
+
+
+def test_names_of_layout_and_headings_do_not_drop_an_article():
+    def text(html):
+        return " ".join(line for line, _ in page_text.page_lines(html))
+
+    article = '<article><h2 class="section-header">Head</h2><p>Body</article>'
+    for names in ("content with-sidebar", "elementor-widget", "sidebar"):
+        assert text(f'<div class="{names}">{article}</div><div class="ad">Buy</div>') == "Head Body"
+    assert text('<div class="elementor-widget"><p>Body</div><div class="cookie-banner">Yes</div>') == "Body"
+    assert text('<article>Body<div class="comments"><article>Hi</article></div></article><div class="site-menu">Go</div>') == "Body"
+    # A name that is not clear leaves the decision to the comparison.
+    assert page_text.page_lines(article) == [("Head", False), ("Body", True)]
