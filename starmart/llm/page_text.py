@@ -55,6 +55,18 @@ INLINE = frozenset([
 # Elements that an end tag inside them does not reach out of; parts of a table are bounded by the table alone.
 SCOPES = ("table", "td", "th", "caption")
 TABLE_PARTS = frozenset(["caption", "thead", "tbody", "tfoot", "tr", "td", "th"])
+# HTML lets these end tags be left out: a start tag ends the open elements named first, up to those named second.
+IMPLIED_ENDS = {
+    "li": (("li",), (*SCOPES, "ul", "ol", "menu")), "dt": (("dt", "dd"), (*SCOPES, "dl")), "dd": (("dt", "dd"), (*SCOPES, "dl")),
+    "td": (("td", "th", "caption"), ("table", "tr")), "th": (("td", "th", "caption"), ("table", "tr")),
+    "tr": (("tr", "caption"), ("table",)), **dict.fromkeys(["thead", "tbody", "tfoot"], (("caption", "thead", "tbody", "tfoot"), ("table",))),
+    "option": (("option",), ("select", "datalist")), "optgroup": (("optgroup", "option"), ("select",)),
+}
+PARAGRAPH_ENDS = frozenset([
+    "address", "article", "aside", "blockquote", "center", "dd", "details", "dialog", "dir", "div", "dl", "dt", "fieldset",
+    "figcaption", "figure", "footer", "form", "h1", "h2", "h3", "h4", "h5", "h6", "header", "hgroup", "hr", "li", "main", "menu",
+    "nav", "ol", "p", "pre", "search", "section", "summary", "table", "ul",
+])
 VOID = frozenset(["area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"])
 
 
@@ -141,6 +153,10 @@ def page_lines(html: str | None) -> list[tuple[str, bool]]:
         if m["end"]:
             elements.end([tag], () if tag == "table" else ("table",) if tag in TABLE_PARTS else SCOPES)
             continue
+        if tag in PARAGRAPH_ENDS:
+            elements.end(["p"], SCOPES)
+        if tag in IMPLIED_ENDS:
+            elements.end(*IMPLIED_ENDS[tag])
         if tag in VOID:
             continue
         furniture = None

@@ -137,3 +137,12 @@ def test_names_of_layout_and_headings_do_not_drop_an_article():
     assert text('<article>Body<div class="comments"><article>Hi</article></div></article><div class="site-menu">Go</div>') == "Body"
     # A name that is not clear leaves the decision to the comparison.
     assert page_text.page_lines(article) == [("Head", False), ("Body", True)]
+
+
+@pytest.mark.parametrize("html", [
+    '<p class="ad">Buy<p>Text', '<ul><li class="share">Share</ul>Text', '<ul><li class="share">Share<li>Text</ul>', '<div><p class="ad">Buy</div>Text',
+    '<dl><dt class="ad">Buy<dd>Text</dl>', '<table><tr><td class="ad">Buy<td>Text</table>', '<table><tr class="ad"><td>Buy<tr><td>Text</table>',
+    '<p class="ad">Buy<article>Text</article>', '<table><tr><td class="ad"><p>Buy</table>Text',
+])
+def test_furniture_ends_where_its_end_tag_is_left_out(html):
+    assert [line for line, _ in page_text.page_lines(html)] == ["Text"]
