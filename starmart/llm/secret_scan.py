@@ -5,8 +5,9 @@ long hexadecimal strings.  Keys of unknown form are found by their entropy:
 a window slides over each long unbroken run of key characters, its character
 counts are updated by one arrival and one departure for each step, and
 windows whose Shannon entropy passes the limit of their character class are
-joined to a span.  Runs on the allow list (words, paths, identifiers) are
-left alone, and so are runs that lie within what a pattern has found.
+joined to a span.  Runs of the forms on the allow list (words, paths,
+identifiers) are left alone if their letters are spread as in words, and so
+are runs that lie within what a pattern has found.
 """
 
 from __future__ import annotations
@@ -28,15 +29,41 @@ _KEYWORDS = ("password", "passwd", "secret", "token", "api")
 _ACCESS = re.compile("AKIA[A-Z0-9]+")
 _HEX = re.compile("[0-9a-f]{16,}")
 
-WINDOW = 20
-_RUN = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
-# Character classes of a window and the bits per character from which it counts as random.
-CLASSES = ((re.compile("[0-9a-fA-F]*"), 3.0), (re.compile("[A-Za-z0-9]*"), 3.7), (re.compile(".*"), 3.9))
-# Runs that are no keys: letters with marks, digits with marks, UUIDs, and words and numbers joined by marks.
-ALLOWED = re.compile(
-    "[A-Za-z+/_=-]+|[0-9+/_=-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}|"
-    "(?:(?:[A-Za-z]++|[0-9]++)[+/_=-]++)++(?:[A-Za-z]++|[0-9]++)?"
+# Windows of the full width, and of the shorter one for runs that do not fill it.
+WINDOW, SHORT_WINDOW = 20, 16
+_RUN = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# Character classes of a run and the bits per character from which a window counts as random, by the window's width.
+CLASSES = (
+    (re.compile("[0-9a-fA-F]*"), {WINDOW: 3.0, SHORT_WINDOW: 2.8}), (re.compile("[A-Za-z]*"), {WINDOW: 3.2, SHORT_WINDOW: 3.0}),
+    (re.compile("[A-Za-z0-9]*"), {WINDOW: 3.7, SHORT_WINDOW: 3.4}), (re.compile(".*"), {WINDOW: 3.9, SHORT_WINDOW: 3.5}),
 )
+# Runs that are no keys: digits with marks, and UUIDs.
+NUMBERS = re.compile("[0-9+/_=-]+|[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}")
+# Runs that are no keys if their letters look like words: letters with marks, and words and numbers joined by marks.
+ALLOWED = re.compile("[A-Za-z+/_=-]+|(?:(?:[A-Za-z]++|[0-9]++)[+/_=-]++)++(?:[A-Za-z]++|[0-9]++)?")
+# In short runs, where entropy tells less, also words with a number before or after them.
+ALLOWED_SHORT = re.compile("(?:[+/_=-]*+(?:[A-Za-z]++[0-9]*+|[0-9]++[A-Za-z]*+)(?![A-Za-z0-9]))*+[+/_=-]*+")
+
+# Percentages of the letters a to z in English, German, French and Spanish texts, on average.
+_LETTERS = (8.4, 1.6, 3.2, 4.5, 14, 1.4, 1.9, 3, 6.8, 0.4, 0.6, 4.5, 2.8, 7.6, 6.1, 1.9, 0.6, 6.6, 7.4, 6.8, 4, 1.2, 1.1, 0.2, 0.8, 0.5)
+# Bits by which a letter speaks for words rather than chance, and so does a small letter followed by a small or a capital one.
+LETTER_BITS = {c: log2(26 * share / sum(_LETTERS)) for c, share in zip("abcdefghijklmnopqrstuvwxyz", _LETTERS, strict=True)}
+SMALL_BITS, CAPITAL_BITS = log2(0.85 / 0.5), log2(0.15 / 0.5)
+# Bits per letter that words have at least, and letters needed to tell.
+WORD_BITS, LEAST_LETTERS = -0.2, 12
+_PART, _SMALL, _CAPITAL = re.compile("[A-Za-z]{16,}"), re.compile("[a-z](?=[a-z])"), re.compile("[a-z](?=[A-Z])")
+
+
+def looks_like_words(run: str) -> bool:
+    """Whether the letters of ``run``, and of each long part of it, are spread and capitalised as in words."""
+    for part in (run, *_PART.findall(run)):
+        bits = [LETTER_BITS[c] for c in part.lower() if c in LETTER_BITS]
+        total, capitals = sum(bits), len(_CAPITAL.findall(part))
+        if capitals:
+            total += capitals * CAPITAL_BITS + len(_SMALL.findall(part)) * SMALL_BITS
+        if len(bits) >= LEAST_LETTERS and total < WORD_BITS * len(bits):
+            return False
+    return True
 
 
 def window_entropies(run: str, width: int = WINDOW) -> np.ndarray:
@@ -66,12 +93,15 @@ def _random_spans(text: str, found: list[tuple[int, int, int]]) -> list[tuple[in
             covered = max(covered, known[at][1])
             at += 1
         run = m[0]
-        if covered >= m.end() or ALLOWED.fullmatch(run):
+        if covered >= m.end() or NUMBERS.fullmatch(run):
             continue
-        limit = next(bits for letters, bits in CLASSES if letters.fullmatch(run))
-        high = np.flatnonzero(window_entropies(run) >= limit)
+        width = WINDOW if len(run) >= WINDOW else SHORT_WINDOW
+        if (ALLOWED if width == WINDOW else ALLOWED_SHORT).fullmatch(run) and looks_like_words(run):
+            continue
+        limit = next(bits[width] for letters, bits in CLASSES if letters.fullmatch(run))
+        high = np.flatnonzero(window_entropies(run, width) >= limit)
         if len(high):
-            spans.append((3, m.start() + int(high[0]), m.start() + int(high[-1]) + WINDOW))
+            spans.append((3, m.start() + int(high[0]), m.start() + int(high[-1]) + width))
     return spans
 
 

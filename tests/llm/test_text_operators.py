@@ -3,6 +3,7 @@
 import hashlib
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -90,6 +91,17 @@ def test_secrets_by_pattern_and_entropy(spark):
     assert clean[0] == 'é [secret]" end' and clean[3] == "key [secret] here" and clean[4:] == texts[4:]
 
 
+def test_random_keys_without_digits_and_short_ones_are_found():
+    rng = random.Random(8)
+    letters = string.ascii_letters
+    for chars, length in ((letters, 20), (letters, 24), (letters + string.digits, 16), (letters + string.digits, 19), (string.ascii_lowercase, 24)):
+        keys = ["".join(rng.choices(chars, k=length)) for _ in range(500)]
+        assert sum(bool(secret_scan.find_secrets(f"key {k} here")) for k in keys) >= 0.85 * len(keys)
+    words = """getElementsByClassName AbstractSingletonProxyFactoryBean MAX_RETRIES_PER_CONNECTION Donaudampfschifffahrtsgesellschaft
+        /usr/lib/python3/site internationalization anticonstitutionnellement screenshot20240105 some-long/path_2024"""
+    assert secret_scan.find_secrets(words) == []
+
+
 def test_window_entropy_equals_the_direct_formula():
     run = KEY + KEY[::-1] + "aaaa"
     direct = [-sum(c / 20 * np.log2(c / 20) for c in np.unique(list(run[i : i + 20]), return_counts=True)[1]) for i in range(len(run) - 19)]
