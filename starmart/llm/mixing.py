@@ -3,11 +3,12 @@
 A document belongs to each domain in part.  A naive Bayes classifier, learned
 from a table of labels, gives the probabilities; its evidence are the most
 telling words, and the shares of capitals, marks and repeated words in steps.
-Document rates between 0 and 1 are then fitted by least squares: the tokens
+Nonnegative document rates are then fitted by least squares: the tokens
 expected in each domain, over all documents at their rates, shall equal the
-targets.  A step of projected gradient descent moves a document's rate by the
-domains' errors weighted with its probabilities, and cuts it to the allowed
-range.  All documents with equal probabilities move alike, so the state of the
+targets.  A rate above 1 repeats a document; rates go there only if a domain
+has fewer tokens than its share.  A step of projected gradient descent moves a
+document's rate by the domains' errors weighted with its probabilities, and
+cuts it to the allowed range.  All documents with equal probabilities move alike, so the state of the
 descent is one number for each domain, and a step is one aggregation.
 
 Everything here is built from DataFrame functions.
@@ -16,7 +17,8 @@ Everything here is built from DataFrame functions.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -65,8 +67,13 @@ def _total(found: str, rate: Mapping[str, float]) -> Column:
     return F.aggregate(found, F.lit(0.0), lambda total, word: total + weights[word])
 
 
-def posteriors(docs: DataFrame, labels: DataFrame, domains: Mapping[str, str] = DOMAINS, max_rows: int = MAX_ROWS) -> DataFrame:
-    """``doc_id``, ``n_tokens`` and the probability of each domain, for each row of ``docs``."""
+def learn(
+    docs: DataFrame, labels: DataFrame, domains: Mapping[str, str] = DOMAINS, max_rows: int = MAX_ROWS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that gives ``doc_id``, ``n_tokens`` and the probability of each domain for each row of a table.
+
+    It only passes ``doc_id`` on, which may be of any type.
+    """
     domain = reduce(lambda found, d: F.when(F.expr(d[1]), d[0]).otherwise(found), domains.items(), F.lit(None).cast("string"))
     known = labels.select("doc_id", domain.alias("domain")).where("domain is not null").dropDuplicates(["doc_id"])
     chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
@@ -85,68 +92,98 @@ def posteriors(docs: DataFrame, labels: DataFrame, domains: Mapping[str, str] =
     marked = (F.greatest(*rate.values()) >= LIFT * mean) & (F.greatest(*domains) >= LEAST)
     words = counts.where("word <> ''").where(marked).orderBy(telling.desc(), "word").limit(EVIDENCE).collect()
 
-    docs_with = with_evidence(docs).select(
-        "doc_id", "n_tokens", F.array_intersect("evidence", F.array(*[F.lit(w["word"]) for w in words]).cast("array<string>")).alias("found")
-    )
     logits = []
     for d in domains:
         p = {w["word"]: (w[d] + 0.5) / (size[d] + 1) for w in words}
         absent = math.log(size[d] / sum(size.values())) + sum(math.log(1 - x) for x in p.values())
         logits.append((F.lit(absent) + _total("found", p)).alias(d))
-    scored = docs_with.select("doc_id", "n_tokens", *logits)
-    top = F.greatest(*domains)
-    powers = scored.select("doc_id", "n_tokens", *[F.exp(F.col(d) - top).alias(d) for d in domains])
-    whole = reduce(Column.__add__, [F.col(d) for d in domains])
-    return powers.select("doc_id", "n_tokens", *[(F.col(d) / whole).alias(d) for d in domains])
+
+    def posteriors(rows: DataFrame) -> DataFrame:
+        found = F.array_intersect("evidence", F.array(*[F.lit(w["word"]) for w in words]).cast("array<string>"))
+        scored = with_evidence(rows).select("doc_id", "n_tokens", found.alias("found")).select("doc_id", "n_tokens", *logits)
+        top = F.greatest(*domains)
+        powers = scored.select("doc_id", "n_tokens", *[F.exp(F.col(d) - top).alias(d) for d in domains])
+        whole = reduce(Column.__add__, [F.col(d) for d in domains])
+        return powers.select("doc_id", "n_tokens", *[(F.col(d) / whole).alias(d) for d in domains])
+
+    return posteriors
+
+
+@dataclass(frozen=True)
+class Fit:
+    """How far to move the rates for each domain, the highest rate, and the shares of the tokens that this reaches."""
+
+    moves: Mapping[str, float]
+    highest: float
+    reached: Mapping[str, float]
+
+    @property
+    def rate(self) -> Column:
+        return _rate(self.moves, self.highest)
+
+    def copies(self, doc_id: Column) -> Column:
+        """How often a document is taken: its rate, rounded up or down by a hash of its ``doc_id``."""
+        chance = F.pmod(F.xxhash64(doc_id, F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
+        return (F.floor(self.rate) + F.when(chance < self.rate - F.floor(self.rate), 1).otherwise(0)).cast("long")
 
 
-def _rate(moves: Mapping[str, float]) -> Column:
+def _rate(moves: Mapping[str, float], highest: float) -> Column:
     """A document's rate after the descent has moved each domain by ``moves``."""
     moved = reduce(Column.__add__, [F.col(d) * F.lit(m) for d, m in moves.items()], F.lit(1.0))
-    return F.least(F.lit(1.0), F.greatest(F.lit(0.0), moved))
+    return F.least(F.lit(highest), F.greatest(F.lit(0.0), moved))
 
 
-def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> dict[str, float]:
-    """How far to move the rates for each domain so that expected tokens have the ``targets`` as shares.
+def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> Fit:
+    """The rates at which expected tokens have the ``targets`` as shares, or come nearest to them.
 
-    The total leaves the domain with the largest share whole.  A domain that
-    has fewer tokens than its share keeps them all, and costs the others none.
+    The total leaves the domain with the largest share whole, and of equal
+    ones the domain with the most tokens.  Documents of a domain that has
+    fewer tokens than its share are repeated.
     """
     def expected(rate: Column) -> dict[str, float]:
         return mixed.agg(*[F.coalesce(F.sum(F.col(d) * F.col("n_tokens") * rate), F.lit(0.0)).alias(d) for d in targets]).first().asDict()
 
     has = expected(F.lit(1.0))
-    lead = max(targets, key=targets.get)
+    lead = max(targets, key=lambda d: (targets[d], has[d]))
     total = has[lead] / targets[lead]
-    wanted = {d: min(share * total, has[d]) for d, share in targets.items()}
+    wanted = {d: share * total for d, share in targets.items()}
+    highest = 1.0 if all(wanted[d] <= has[d] * (1 + 1e-9) for d in targets) else math.inf
     moves, before = dict.fromkeys(targets, 0.0), dict.fromkeys(targets, math.inf)
+    now = has
     for _ in range(steps):
-        now = expected(_rate(moves))
         errors = {d: now[d] - wanted[d] for d in targets}
         # Done, or as near as documents that belong to several domains allow.
         if max(abs(before[d] - e) for d, e in errors.items()) <= 5e-4 * total:
             break
         before = errors
         moves = {d: m - errors[d] / max(has[d], 1.0) for d, m in moves.items()}
-    return moves
+        now = expected(_rate(moves, highest))
+    return Fit(moves, highest, {d: n / (sum(now.values()) or 1.0) for d, n in now.items()})
 
 
 def mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS, domains: Mapping[str, str] = DOMAINS) -> DataFrame:
-    """``doc_id``, ``n_tokens``, the domains' probabilities, ``rate`` and ``kept`` for each row of ``docs``.
+    """``doc_id``, ``n_tokens``, the domains' probabilities, ``rate``, ``copies`` and ``kept`` for each row of ``docs``.
 
-    A document is kept with its rate as the probability, decided by a hash of
-    its ``doc_id``.  Null texts count as empty, and without any labels all
-    domains are equally likely.
+    A document is taken ``copies`` times, which is its rate on average, and
+    kept if that is not 0.  ``target_`` and ``reached_`` with a domain's name
+    are its shares of the tokens, equal in all rows.  Null texts count as
+    empty, and without any labels all domains are equally likely.
     """
-    mixed = posteriors(docs, labels, domains).checkpoint()
-    chance = F.pmod(F.xxhash64("doc_id", F.lit("mixing")), F.lit(1 << 30)) / float(1 << 30)
-    return mixed.withColumn("rate", _rate(fit_rates(mixed, targets))).withColumn("kept", chance < F.col("rate"))
+    mixed = learn(docs, labels, domains)(docs).checkpoint()
+    fit = fit_rates(mixed, targets)
+    shares = [F.lit(float(x)).alias(f"{name}_{d}") for name, of in (("target", targets), ("reached", fit.reached)) for d, x in of.items()]
+    taken = mixed.withColumn("rate", fit.rate).withColumn("copies", fit.copies(F.col("doc_id")))
+    return taken.withColumn("kept", F.col("copies") > 0).select("*", *shares)
 
 
 def keep_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] = TARGETS) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, that the mix keeps."""
-    kept = mix(docs, labels, targets).where("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+    """The rows of ``docs``, all columns unchanged, as often as the mix takes them."""
+    posteriors = learn(docs, labels)
+    fit = fit_rates(posteriors(docs).checkpoint(), targets)
+    # The whole row goes along in place of its doc_id, so rows need no join and may lack one.
+    rows = posteriors(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
+    taken = rows.select(F.col("doc_id").alias("row"), fit.copies(F.col("doc_id.doc_id")).alias("copies")).where("copies > 0")
+    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:

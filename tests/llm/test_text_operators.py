@@ -169,6 +169,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.keep_mix(table(spark, []), labels).columns == ["doc_id", "text", "failed", "words"]
 
 
+@pytest.mark.parametrize("order", [("clean", "toxic"), ("toxic", "clean")])
+def test_mix_repeats_a_scarce_domain(spark, order):
+    # Made-up words in place of insults.
+    texts = ["plain river stone " * 5 + str(i) for i in range(300)] + ["plain glorp stone zarf " * 4 + str(i) for i in range(30)]
+    labels = spark.createDataFrame([(i, 1, int(i >= 300)) for i in range(330)], "doc_id long, quality int, toxic int")
+    domains = {d: f"toxic = {int(d == 'toxic')}" for d in order}
+    rows = mixing.mix(table(spark, texts), labels, dict.fromkeys(order, 0.5), domains).toPandas().set_index("doc_id")
+    tokens = rows["copies"] * rows["n_tokens"]
+    assert abs(tokens[300:].sum() / tokens.sum() - 0.5) < 0.03 and rows["kept"].all()
+    assert abs(rows["reached_toxic"][0] - 0.5) < 0.01 and rows["target_toxic"][0] == 0.5
+    kept = mixing.keep_mix(table(spark, texts), labels, {"clean": 0.5, "low": 0.0, "toxic": 0.5}).groupBy("doc_id").count().collect()
+    assert len(kept) >= 295 and min(r["count"] for r in kept if r["doc_id"] >= 300) > 5
+
+
 def test_digest_of_spans(spark):
     spans = F.array(F.struct(F.lit("hex").alias("kind"), F.lit(2).alias("start"), F.lit(20).alias("end")))
     row = spark.range(1).select(F.sha2(secret_scan._listing(spans), 256).alias("d")).first()
