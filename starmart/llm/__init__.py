@@ -16,6 +16,7 @@ columns of any name do no harm.
 - ``quality_model``    a learned quality score
 - ``near_copies``      groups of near copies by SimHash
 - ``quality_rules``    hand-written quality rules with a ledger of failures
+- ``text_likelihood``  probability of texts under a mixed-context language model
 - ``periodic_text``    stretches that repeat with a fixed period
 - ``manifest``         a Merkle tree over a collection, with a proof for each document
 """
