@@ -19,7 +19,8 @@ from starmart.functions.text import fold
 from starmart.operators.keys import assign_keys, max_key
 from starmart.operators.loader import LoadContext, TableSpec
 from starmart.operators.merge import AFFECTED
-from starmart.plans.sales import _context, distinct_lines
+from starmart.plans.sales import _context
+from starmart.plans.staging import distinct_lines
 from starmart.sources.locations import shared_root
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.warehouse import WriteStats

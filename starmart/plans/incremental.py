@@ -18,7 +18,8 @@ from starmart.operators.calendar import observed_quarters
 from starmart.operators.loader import ForeignKey, LoadContext, TableSpec
 from starmart.operators.merge import insert_missing, update_changed, update_where, upsert
 from starmart.plans.retail import distinct_shoppers
-from starmart.plans.sales import _context, distinct_lines, table_counts
+from starmart.plans.sales import _context, table_counts
+from starmart.plans.staging import lines_of_orders
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.warehouse import WriteStats
 
@@ -163,15 +164,13 @@ def fact_cells(ctx: LoadContext, src: Sources) -> DataFrame:
     cust = ctx.lookup(DIM_CUSTOMER, ["customer_id", "customer_key"])
     prod = ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"])
     quarters = ctx.lookup(DIM_DATE, ["quarter", "year", "date_key"])
-    headers = src["order_headers"].select(
-        "order_id",
-        "customer_id",
-        quarter_by_months("order_date").alias("quarter"),
-        F.year("order_date").cast("int").alias("year"),
-    )
-    h = headers.join(cust, "customer_id").join(quarters, ["quarter", "year"])
-    lines = distinct_lines(src["order_lines"]).select("order_id", "product_id", "quantity")
-    keyed = lines.join(h, "order_id").join(prod, "product_id")
+
+    def known(headers: DataFrame) -> DataFrame:
+        dated = headers.withColumn("quarter", quarter_by_months("order_date")).withColumn("year", F.year("order_date").cast("int"))
+        return dated.drop("order_date").join(cust, "customer_id").join(quarters, ["quarter", "year"])
+
+    lines = lines_of_orders(src, ["product_id", "quantity"], ["customer_id", "order_date"], known)
+    keyed = lines.join(prod, "product_id")
     return keyed.groupBy("product_key", "customer_key", "date_key").agg(
         F.sum("quantity").cast("long").alias("total_quantity")
     )

@@ -19,7 +19,8 @@ from starmart.functions.text import full_name
 from starmart.operators.calendar import observed_quarters
 from starmart.operators.loader import ForeignKey, LoadContext, TableSpec
 from starmart.operators.merge import upsert
-from starmart.plans.sales import _context, distinct_lines, table_counts
+from starmart.plans.sales import _context, table_counts
+from starmart.plans.staging import lines_of_orders
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.warehouse import WriteStats
 
@@ -146,9 +147,11 @@ def fact_cells(ctx: LoadContext, src: Sources, period: Sequence[str] = ("year",
     """
     cust = ctx.lookup(DIM_CUSTOMER, ["customer_id", "customer_key"])
     prod = ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"])
-    h = src["order_headers"].select("order_id", "customer_id", "order_date").join(cust, "customer_id")
-    lines = distinct_lines(src["order_lines"]).select("order_id", "product_id", "quantity", "unit_price", "discount")
-    keyed = lines.join(h, "order_id").join(prod, "product_id")
+    lines = lines_of_orders(
+        src, ["product_id", "quantity", "unit_price", "discount"], ["customer_id", "order_date"],
+        lambda h: h.join(cust, "customer_id"),
+    )
+    keyed = lines.join(prod, "product_id")
     net = F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount"))
     agg = keyed.groupBy(
         "product_key",

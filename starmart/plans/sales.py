@@ -11,6 +11,7 @@ lookups; ``dropped_lines`` reports them with a reason.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -24,6 +25,7 @@ from starmart.functions.text import ts_literal
 from starmart.operators.calendar import daily_calendar
 from starmart.operators.loader import ForeignKey, LoadContext, TableSpec
 from starmart.operators.merge import insert_missing, upsert
+from starmart.plans.staging import distinct_lines, lines_of_orders
 from starmart.sources.locations import job_root
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.warehouse import WriteStats
@@ -86,17 +88,6 @@ DIMS = {s.name: s for s in (DIM_PRODUCT, DIM_TERRITORY, DIM_DATE)}
 # ---------------------------------------------------------------- source rows
 
 
-def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Order lines with exact repeats removed.
-
-    Repeats share (order_id, line_no), so those two columns decide.  The
-    lines are hash-partitioned by order_id first: that partitioning already
-    clusters (order_id, line_no) for the de-duplication and is the one the
-    join to the headers needs, so the largest table is shuffled once.
-    """
-    return lines.repartition("order_id").dropDuplicates(["order_id", "line_no"])
-
-
 def product_rows(src: Sources) -> DataFrame:
     """Products whose subcategory has an existing parent, with that top
     category as ``category_id``.  Others are dropped: no category, an
@@ -140,7 +131,7 @@ def order_calendar(src: Sources) -> DataFrame:
     return daily_calendar(src["order_headers"], "order_date", ("quarter",))
 
 
-def counted_lines(src: Sources, products: DataFrame | None = None) -> DataFrame:
+def counted_lines(src: Sources, products: DataFrame | None = None, header_columns: Sequence[str] = ()) -> DataFrame:
     """The distinct order lines the sales fact counts, with the order's
     territory and date.
 
@@ -148,16 +139,16 @@ def counted_lines(src: Sources, products: DataFrame | None = None) -> DataFrame:
     territory exists and the product is kept by the product dimension.
     ``products`` names the kept products (with any columns to carry, such
     as their surrogate key); by default they are the product rows with their
-    top category.
+    top category.  ``header_columns`` are further columns of the order wanted.
     """
-    h = src["order_headers"].where(F.col("order_date").isNotNull()).select(
-        "order_id", "territory_id", "order_date"
-    )
     terr = src["territories"].select("territory_id")
     if products is None:
         products = product_rows(src).select("product_id", "category_id")
-    lines = distinct_lines(src["order_lines"]).select("order_id", "line_no", "product_id", "quantity", "line_total")
-    return lines.join(h, "order_id").join(terr, "territory_id").join(products, "product_id")
+    lines = lines_of_orders(
+        src, ["line_no", "product_id", "quantity", "line_total"], ["territory_id", "order_date", *header_columns],
+        lambda h: h.where(F.col("order_date").isNotNull()),
+    )
+    return lines.join(terr, "territory_id").join(products, "product_id")
 
 
 # ---------------------------------------------------------------------- loads
@@ -194,29 +185,36 @@ def seed_dates(ctx: LoadContext, src: Sources) -> WriteStats:
     return ctx.run(DIM_DATE, lambda t: insert_missing(t, days, DIM_DATE.keys, load_time_col=None))
 
 
-def fact_cells(ctx: LoadContext, src: Sources, lines: DataFrame | None = None) -> DataFrame:
-    """Counted lines resolved to surrogate keys and summed to the grain.
+def keyed_lines(ctx: LoadContext, lines: DataFrame) -> DataFrame:
+    """Those of ``lines`` (with product, territory and order date) that have a row in every dimension, with its keys."""
+    # The product dimension holds exactly the kept products, so its lookup
+    # both filters the lines and supplies the key.
+    if "product_key" not in lines.columns:
+        lines = lines.join(ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"]), "product_id")
+    terr = ctx.lookup(DIM_TERRITORY, ["territory_id", "territory_key"])
+    days = ctx.lookup(DIM_DATE, ["date_key"])
+    return lines.withColumn("date_key", date_key("order_date")).join(terr, "territory_id").join(days, "date_key", "left_semi")
+
+
+def sum_cells(keyed: DataFrame) -> DataFrame:
+    """Lines summed to the grain of the fact.
 
     ``total_amount`` is the exact sum of line totals, rounded to money once
     after summing.
     """
-    prod = ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"])
-    terr = ctx.lookup(DIM_TERRITORY, ["territory_id", "territory_key"])
-    days = ctx.lookup(DIM_DATE, ["date_key"])
-    # The product dimension holds exactly the kept products, so its lookup
-    # both filters the lines and supplies the key.
-    lines = counted_lines(src, prod) if lines is None else lines.join(prod, "product_id")
-    keyed = (
-        lines.withColumn("date_key", date_key("order_date"))
-        .join(terr, "territory_id")
-        .join(days, "date_key", "left_semi")
-    )
     return keyed.groupBy("territory_key", "product_key", "date_key").agg(
         F.sum("quantity").cast("long").alias("total_quantity"),
         money(F.sum("line_total")).alias("total_amount"),
     )
 
 
+def fact_cells(ctx: LoadContext, src: Sources, lines: DataFrame | None = None) -> DataFrame:
+    """The cells of all counted lines, or of ``lines``."""
+    if lines is None:
+        lines = counted_lines(src, ctx.lookup(DIM_PRODUCT, ["product_id", "product_key"]))
+    return sum_cells(keyed_lines(ctx, lines))
+
+
 def load_fact(ctx: LoadContext, src: Sources, cells: DataFrame | None = None) -> WriteStats:
     cells = fact_cells(ctx, src) if cells is None else cells
     return ctx.run(

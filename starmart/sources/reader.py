@@ -9,6 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.sources.schemas import SOURCE_DDL, SOURCE_TABLES
 
 
+# Order lines stored with their headers, when a refresh has staged them.
+STAGED_LINES = "staged_order_lines"
+
+
 class Sources:
     """Source tables in one folder, one Parquet file or directory per table,
     each read once with its declared schema and reused by every load."""
@@ -28,9 +32,14 @@ class Sources:
             self._tables[name] = self.spark.read.schema(SOURCE_DDL[name]).parquet(self.path(name))
         return self._tables[name]
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._tables or name in SOURCE_DDL
+
     def with_table(self, name: str, df: DataFrame) -> "Sources":
         """A copy of these sources with one table replaced."""
         tables = dict(self._tables)
+        if name in ("order_lines", "order_headers"):
+            tables.pop(STAGED_LINES, None)  # made from the tables before
         tables[name] = df
         return Sources(self.spark, self.folder, tables)
 

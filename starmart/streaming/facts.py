@@ -145,7 +145,7 @@ def stream_shipments_fact(
     model = ctx.lookup(shipments.DIM_PRODUCT_MODEL, [F.col("product_model_id").alias("model_id"), "product_model_key"])
     days = ctx.lookup(shipments.DIM_SHIP_DATE, [F.col("date_key").alias("ship_date_key")])
     orders = (
-        shipments.shipped_headers(src)
+        shipments.shipped(src, src["order_headers"].select("order_id", "customer_id", "ship_method_id", "ship_date"))
         .join(terr, "territory_id")
         .join(method, "ship_method_id")
         .withColumn("ship_date_key", date_key("ship_date"))
