@@ -28,7 +28,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.locations import shared_root
@@ -211,9 +211,18 @@ def near_copy_groups(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int
 
 
 def keep_first_copies(docs: DataFrame, words: int = SHINGLE_WORDS, max_bits: int = MAX_BITS) -> DataFrame:
-    """The rows of ``docs``, all columns unchanged, whose ``doc_id`` is the smallest of its group of near copies."""
+    """The rows of ``docs``, all columns unchanged, whose ``doc_id`` is the smallest of its group of near copies.
+
+    Rows that share a ``doc_id`` are one document, of which the row with the
+    smallest text stays.  Rows without a ``doc_id`` can't be told apart and all stay.
+    """
     later = near_copy_groups(docs, words, max_bits).where("doc_id <> component_id").select("doc_id")
-    return docs.join(later, "doc_id", "left_anti").select(docs.columns)
+    # Repeated ids are few, so only their rows are shuffled whole.
+    repeated = docs.where(F.col("doc_id").isNotNull()).groupBy("doc_id").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("doc_id")
+    once = docs.join(later.union(repeated), "doc_id", "left_anti").select(docs.columns)
+    place = F.row_number().over(Window.partitionBy("row.doc_id").orderBy("row.text"))
+    rows = docs.join(repeated.join(later, "doc_id", "left_anti"), "doc_id", "left_semi").select(F.struct(*docs.columns).alias("row"))
+    return once.unionByName(rows.withColumn("place", place).where("place = 1").select("row.*"))
 
 
 def group_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -144,13 +144,18 @@ def _matrix(column: pa.ChunkedArray) -> np.ndarray:
     return flat.astype(np.float64).reshape(len(column), -1)
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """``vectors`` divided by the length of the longest; by the largest component first, so that squares neither vanish nor overflow."""
+    flat = vectors / np.abs(vectors).max()
+    return flat / np.sqrt((flat**2).sum(1).max())
+
+
 def _index(key: tuple, table: pa.Table) -> pa.Table:
     """One row with a shard's vectors, their graph and the identifiers of each vector's copies."""
     vectors, point = np.unique(_matrix(table["vector"]), axis=0, return_inverse=True)
     ids = table["vec_id"].to_numpy()
     order = np.lexsort((ids, point.ravel()))
-    size = np.sqrt((vectors**2).sum(1).max())
-    flat = vectors / size
+    flat = _scaled(vectors)
     level = np.sqrt(np.maximum(0, 1 - (flat**2).sum(1)))
     edges, entry = build_graph(np.column_stack([flat, level]).astype(np.float32))
     row = {
@@ -179,8 +184,7 @@ def _nearest(row: dict, k: int, beam: int) -> Iterator[tuple[int, np.ndarray, np
     edges = np.frombuffer(row["edges"], np.int32).reshape(len(vectors), -1).astype(np.int64)
     copies, ids = np.frombuffer(row["points"], np.int64), np.frombuffer(row["ids"], np.int64)
     ends = np.cumsum(copies)
-    size = np.sqrt((vectors**2).sum(1).max())
-    flat = vectors / size
+    flat = _scaled(vectors)
     points = np.column_stack([flat, np.sqrt(np.maximum(0, 1 - (flat**2).sum(1)))]).astype(np.float32)
     queries = np.frombuffer(row["queries"], np.float64).reshape(-1, width)
     unit = queries / np.abs(queries).max(1, keepdims=True)
@@ -189,7 +193,8 @@ def _nearest(row: dict, k: int, beam: int) -> Iterator[tuple[int, np.ndarray, np
         np.frombuffer(row["query_ids"], np.int64), queries, _search(points, edges, row["entry"], unit, beam), strict=True
     ):
         found = found[found >= 0]
-        score = np.repeat((vectors[found] * query).sum(1), copies[found])
+        with np.errstate(over="ignore", invalid="ignore"):  # of very long vectors the product is infinite
+            score = np.repeat((vectors[found] * query).sum(1), copies[found])
         near = np.concatenate([ids[ends[p] - copies[p] : ends[p]] for p in found])
         other = near != query_id
         near, score = near[other], score[other]
@@ -203,12 +208,12 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = NEAREST, be
     Both have the columns ``vec_id`` and ``vector``.  The score is the inner
     product in double precision; ties go to the smaller ``vec_id``, and a row
     is no neighbour of its own ``vec_id``.  Vectors that are null, zero, or
-    hold a null or a value that is not finite take no part, and vectors of
-    different lengths never meet.
+    hold a null or a value that is not finite take no part, nor do rows without
+    a ``vec_id``, and vectors of different lengths never meet.
     """
     shared_root(vectors.sparkSession)
     width = F.size("vector").alias("width")
-    usable_rows, asked = (df.where(usable("vector")).select("vec_id", "vector", width) for df in (vectors, queries))
+    usable_rows, asked = (df.where(usable("vector") & F.col("vec_id").isNotNull()).select("vec_id", "vector", width) for df in (vectors, queries))
     n_rows, n_queries = usable_rows.count(), asked.count()
     shards, blocks = math.ceil(n_rows / SHARD_ROWS) or 1, math.ceil(n_queries / QUERY_ROWS) or 1
     # One more than k: a query may itself be one of the copies.

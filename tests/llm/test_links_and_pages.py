@@ -77,6 +77,28 @@ def test_nearest_vectors_find_copies_ties_and_most_neighbours(spark, monkeypatch
     assert vector_search.nearest_vectors(df.limit(0), df).count() == 0
 
 
+@pytest.mark.parametrize("size", [1e-170, 1e-20, 1e150])
+def test_vectors_of_any_length_are_found(spark, size):
+    rng = np.random.default_rng(7)
+    vectors = rng.normal(size=(60, 4)) * size
+    rows = [(i, v.tolist()) for i, v in enumerate(vectors)] + [(None, vectors[3].tolist())]
+    df = spark.createDataFrame(rows, "vec_id long, vector array<double>")
+    found = vector_search.nearest_vectors(df, df.where("vec_id = 0"), k=5).toPandas().sort_values("rank")
+    scores = (vectors / size) @ (vectors[0] / size)
+    best = [i for i in np.argsort(-scores) if i != 0][:5]
+    assert set(found["vec_id"]) == set(best) if size > 1e-100 else set(found["vec_id"]) <= set(range(1, 60))
+
+
+def test_one_row_stays_of_each_group_of_copies(spark):
+    text = " ".join(f"w{i}" for i in range(80))
+    rows = [(1, text, "a"), (1, text, "a"), (2, text, "b"), (3, "something else " * 9, "c"), (3, "something else " * 9, "c"),
+            (None, text, "d"), (None, text, "d"), (4, None, "e"), (5, "", "f")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, row string")
+    kept = near_copies.keep_first_copies(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r["doc_id"] or 0, r["row"]) for r in kept.collect()) == [(0, "d"), (0, "d"), (1, "a"), (3, "c"), (4, "e")]
+
+
 def test_cascade_is_exact_for_every_host(spark):
     hosts = [f"{a}.h{i}.org" for i in range(400) for a in ("www", "m")] + ["H1.ORG", ""]
     pages = spark.createDataFrame([(i, f"http://{h}/a?b", "x") for i, h in enumerate(hosts)], "page_id long, url string, host string")
