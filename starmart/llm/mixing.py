@@ -35,6 +35,8 @@ MAX_ROWS, EVIDENCE = 10_000, 128
 # Words that all domains use are left out: short texts lack many of them, whatever their domain.
 LIFT, LEAST = 2.0, 5
 STEPS = 40
+# A scarce document is taken this often at most.
+MOST_COPIES = 10.0
 # White space and marks in ASCII.
 WORD_ENDS = r"[\x00-\x2F:-@\[-`{-\x7F]+"
 
@@ -133,12 +135,13 @@ def _rate(moves: Mapping[str, float], highest: float) -> Column:
     return F.least(F.lit(highest), F.greatest(F.lit(0.0), moved))
 
 
-def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS) -> Fit:
+def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: int = STEPS, most_copies: float = MOST_COPIES) -> Fit:
     """The rates at which expected tokens have the ``targets`` as shares, or come nearest to them.
 
     The total leaves the domain with the largest share whole, and of equal
     ones the domain with the most tokens.  Documents of a domain that has
-    fewer tokens than its share are repeated.
+    fewer tokens than its share are repeated, ``most_copies`` times at most; if
+    that is not enough, or a domain has no documents, its share stays below the target.
     """
     def expected(rate: Column) -> dict[str, float]:
         return mixed.agg(*[F.coalesce(F.sum(F.col(d) * F.col("n_tokens") * rate), F.lit(0.0)).alias(d) for d in targets]).first().asDict()
@@ -147,7 +150,7 @@ def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: i
     lead = max(targets, key=lambda d: (targets[d], has[d]))
     total = has[lead] / targets[lead]
     wanted = {d: share * total for d, share in targets.items()}
-    highest = 1.0 if all(wanted[d] <= has[d] * (1 + 1e-9) for d in targets) else math.inf
+    highest = 1.0 if all(wanted[d] <= has[d] * (1 + 1e-9) for d in targets) else float(most_copies)
     moves, before = dict.fromkeys(targets, 0.0), dict.fromkeys(targets, math.inf)
     now = has
     for _ in range(steps):
@@ -156,7 +159,8 @@ def fit_rates(mixed: DataFrame, targets: Mapping[str, float] = TARGETS, steps: i
         if max(abs(before[d] - e) for d, e in errors.items()) <= 5e-4 * total:
             break
         before = errors
-        moves = {d: m - errors[d] / max(has[d], 1.0) for d, m in moves.items()}
+        # Each error counts for its domain's tokens, but a domain with next to none must not outweigh the others.
+        moves = {d: m - errors[d] / max(has[d], wanted[d] / most_copies, 1.0) for d, m in moves.items()}
         now = expected(_rate(moves, highest))
     return Fit(moves, highest, {d: n / (sum(now.values()) or 1.0) for d, n in now.items()})
 
@@ -182,8 +186,9 @@ def keep_mix(docs: DataFrame, labels: DataFrame, targets: Mapping[str, float] =
     fit = fit_rates(posteriors(docs).checkpoint(), targets)
     # The whole row goes along in place of its doc_id, so rows need no join and may lack one.
     rows = posteriors(docs.select(F.struct(*docs.columns).alias("doc_id"), "text"))
-    taken = rows.select(F.col("doc_id").alias("row"), fit.copies(F.col("doc_id.doc_id")).alias("copies")).where("copies > 0")
-    return taken.select("row", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int")))).select("row.*")
+    taken = rows.select(F.col("doc_id").alias("row"), fit.copies(F.col("doc_id.doc_id")).alias("copies"))
+    # No filter on the copies: it would be moved below the scoring and repeat it.
+    return taken.select("row", F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))).select("row.*")
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
