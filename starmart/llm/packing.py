@@ -30,8 +30,8 @@ LENGTH = 4096
 END_ID = 1
 GROUP_ROWS, GROUP_BYTES = 20_000, 128 << 20
 TOKENIZER_FILE = "word_bpe_49k.json"
-# Words whose tokens a worker remembers.
-KNOWN_WORDS = 700_000
+# Words whose tokens a worker remembers, in each of two generations.
+KNOWN_WORDS = 350_000
 MARKS = b"!\"#$%&'()*+,-./:;<=>?@[\\]^_`{|}~"
 
 
@@ -50,7 +50,9 @@ class WordTokenizer:
     def __init__(self, path: str):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # each task has one core
         self.tokenizer = Tokenizer.from_file(path)
+        # When ``known`` is full it becomes ``older``; words that are still in use move back.
         self.known: dict[bytes, bytes] = {}
+        self.older: dict[bytes, bytes] = {}
         self.lower_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
@@ -59,8 +61,11 @@ class WordTokenizer:
             # Capitals cost nothing but more words; special tokens are written in lower case.
             words = (data if b"<|" in data else data.lower()).split() if self.lower_case else data.split()
             if len(self.known) > KNOWN_WORDS:
-                self.known = {}
+                self.known, self.older = {}, self.known
             new = [w for w in set(words) if w not in self.known]
+            if new and self.older:
+                self.known.update((w, self.older[w]) for w in new if w in self.older)
+                new = [w for w in new if w not in self.known]
             if new:
                 # Marks at the end of a word are tokens of their own, but for special tokens.
                 stems = [w.rstrip(MARKS) for w in new]

@@ -183,6 +183,21 @@ def test_mix_repeats_a_scarce_domain(spark, order):
     assert len(kept) >= 295 and min(r["count"] for r in kept if r["doc_id"] >= 300) > 5
 
 
+def test_a_domain_without_documents_repeats_nothing(spark):
+    texts = ["plain river stone " * 5 + str(i) for i in range(300)]
+    labels = spark.createDataFrame([(i, 1, 0) for i in range(300)], "doc_id long, quality int, toxic int")
+    kept = mixing.keep_mix(table(spark, texts), labels, {"clean": 0.9, "low": 0.1, "toxic": 0.0})
+    assert 290 <= kept.count() <= 310
+
+
+def test_packing_remembers_words_in_use(monkeypatch):
+    monkeypatch.setattr(packing, "KNOWN_WORDS", 50)
+    texts = [f"the river and w{i} stone. w{i + 1}, light" for i in range(200)]
+    some = packing.WordTokenizer(packing.default_tokenizer())
+    plain = [np.array(some.tokenizer.encode(t, add_special_tokens=False).ids, "<u4").tobytes() for t in texts]
+    assert [ids for t in texts for ids in some.encode([t])] == plain
+
+
 def test_digest_of_spans(spark):
     spans = F.array(F.struct(F.lit("hex").alias("kind"), F.lit(2).alias("start"), F.lit(20).alias("end")))
     row = spark.range(1).select(F.sha2(secret_scan._listing(spans), 256).alias("d")).first()
