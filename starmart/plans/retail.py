@@ -151,7 +151,11 @@ def fact_cells(ctx: LoadContext, src: Sources, period: Sequence[str] = ("year",
         src, ["product_id", "quantity", "unit_price", "discount"], ["customer_id", "order_date"],
         lambda h: h.join(cust, "customer_id"),
     )
-    keyed = lines.join(prod, "product_id")
+    return sum_cells(lines.join(prod, "product_id"), period)
+
+
+def sum_cells(keyed: DataFrame, period: Sequence[str] = ("year", "quarter")) -> DataFrame:
+    """Lines with their dimension keys summed to the grain of the fact."""
     net = F.col("quantity") * F.col("unit_price") * (F.lit(1) - F.col("discount"))
     agg = keyed.groupBy(
         "product_key",

@@ -254,6 +254,58 @@ def streaming_inspections_fact(spark: SparkSession, folder: str, files_per_batch
     return read_inspections_fact(spark, f"{root}/fact_report_stream")
 
 
+# ----------------------------------------------------------------- retail
+
+
+def stream_retail_fact(
+    ctx: LoadContext, headers: DataFrame, lines: DataFrame, out_path: str, seen_path: str, checkpoint: str, available_now: bool = True
+):
+    """Start the streaming retail fact over a stream of order headers and one of order lines.
+
+    Spark's streaming join holds each header and line until the other comes,
+    however late, so neither stream has a watermark.  Distinct orders and
+    rounded means don't add up over batches: the joined lines are stored, and
+    each micro-batch sums the cells that it touched from all their lines.
+    """
+    cust = ctx.lookup(retail.DIM_CUSTOMER, ["customer_id", "customer_key"])
+    prod = ctx.lookup(retail.DIM_PRODUCT, ["product_id", "product_key"])
+    sold = lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount").dropDuplicates(["order_id", "line_no"])
+    joined = sold.join(headers.select("order_id", "customer_id", "order_date"), "order_id").join(cust, "customer_id").join(prod, "product_id")
+    columns = "order_id long, product_key long, customer_key long, order_date timestamp_ntz, quantity int, unit_price decimal(19,4), discount decimal(4,2)"
+    spec = retail.FACT_REPORTS
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        write_batch(batch.select(*spark.createDataFrame([], columns).columns), seen_path, batch_id)
+        seen = read_batches(spark, seen_path, columns, before=batch_id + 1)
+        touched = seen.where(F.col("batch_id") == batch_id).select("product_key", "customer_key").distinct()
+        cells = retail.sum_cells(seen.join(touched, ["product_key", "customer_key"], "left_semi"))
+        write_changes(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id, spec.keys, spec.ddl)
+
+    writer = joined.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    q = writer.start()
+    if available_now:
+        _run(q)
+    return q
+
+
+def read_retail_fact(spark: SparkSession, out_path: str) -> DataFrame:
+    return read_latest(spark, out_path, retail.FACT_REPORTS.keys, retail.FACT_REPORTS.ddl)
+
+
+def streaming_retail_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """Stream the order headers and lines of a source folder into the retail fact."""
+    root = job_root(spark, "streaming_retail_fact")
+    ctx = LoadContext(spark, root, DEFAULT_LOAD_TIME)
+    src = read_sources(spark, folder)
+    retail.load_dim_product(ctx, src)
+    retail.load_dim_customer(ctx, src)
+    headers, lines = (stream_source(spark, folder, t, SOURCE_DDL[t], files_per_batch) for t in ("order_headers", "order_lines"))
+    stream_retail_fact(ctx, headers, lines, f"{root}/fact_reports_stream", f"{root}/lines_seen", f"{root}/_checkpoints/fact_reports")
+    return read_retail_fact(spark, f"{root}/fact_reports_stream")
+
+
 # --------------------------------------------------------------- customers
 
 

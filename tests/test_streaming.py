@@ -136,3 +136,31 @@ def test_one_restart_recovers_from_a_stop_inside_a_batch(spark, sf001, split_fol
     start(spark, src, ctx, split_folder, scratch)
     own = ("customer_key", "load_time") if job == "customers" else ()
     assert _rows(read(spark, os.path.join(scratch, "out")).drop(*own)) == _rows(want(spark, sf001).drop(*own))
+
+
+@pytest.fixture(scope="module")
+def header_files(sf001):
+    """Order headers in three files that follow no order, so that many come after their lines."""
+    table = pq.read_table(os.path.join(sf001, "order_headers.parquet"))
+    order = list(range(table.num_rows))
+    random.Random(8).shuffle(order)
+    return [table.take(order[i::3]) for i in range(3)]
+
+
+def test_streaming_retail_fact_resumes_and_equals_batch(spark, sf001, split_folder, header_files, scratch):
+    ctx = LoadContext(spark, scratch, DEFAULT_LOAD_TIME)
+    src = read_sources(spark, sf001)
+    retail.load_dim_product(ctx, src)
+    retail.load_dim_customer(ctx, src)
+    os.makedirs(f"{scratch}/in/order_headers.parquet")
+
+    def run():
+        headers = stream_source(spark, f"{scratch}/in", "order_headers", SOURCE_DDL["order_headers"], 1)
+        lines = stream_source(spark, split_folder, "order_lines", SOURCE_DDL["order_lines"], 1)
+        facts.stream_retail_fact(ctx, headers, lines, f"{scratch}/out", f"{scratch}/seen", f"{scratch}/progress")
+
+    for i, part in enumerate(header_files):
+        pq.write_table(part, f"{scratch}/in/order_headers.parquet/part-{i}.parquet")
+        if i != 1:  # the first run ends before most headers are there; the second goes on from it
+            run()
+    assert _rows(facts.read_retail_fact(spark, f"{scratch}/out")) == _rows(retail.retail_fact(spark, sf001))
