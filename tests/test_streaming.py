@@ -163,4 +163,5 @@ def test_streaming_retail_fact_resumes_and_equals_batch(spark, sf001, split_fold
         pq.write_table(part, f"{scratch}/in/order_headers.parquet/part-{i}.parquet")
         if i != 1:  # the first run ends before most headers are there; the second goes on from it
             run()
-    assert _rows(facts.read_retail_fact(spark, f"{scratch}/out")) == _rows(retail.retail_fact(spark, sf001))
+    streamed, loaded = facts.read_retail_fact(spark, f"{scratch}/out"), retail.retail_fact(spark, sf001)
+    assert sorted(map(str, streamed.collect())) == sorted(map(str, loaded.collect()))  # as text: some years are null
