@@ -7,7 +7,7 @@ import pytest
 from oracle import compare
 from starmart.plans import incremental as inc
 from starmart.plans import inspections as ins
-from starmart.plans import history, quality, refresh, reports, retail, sales, shopping, staging, summaries
+from starmart.plans import backlog, history, quality, refresh, reports, retail, sales, shopping, staging, summaries
 from starmart.plans import shipments as shp
 
 CASES = {
@@ -58,6 +58,7 @@ CASES = {
     "dimension_history": (history.dimension_history, history.DIMENSION_HISTORY_SQL),
     "sales_by_city_at_order_time": (history.sales_by_city_at_order_time, history.SALES_BY_CITY_AT_ORDER_TIME_SQL),
     "order_line_staging": (refresh.order_line_staging, staging.ORDER_LINE_STAGING_SQL),
+    "order_backlog_by_day": (backlog.order_backlog_by_day, backlog.ORDER_BACKLOG_BY_DAY_SQL),
     "sales_cube": (summaries.sales_cube, summaries.SALES_CUBE_SQL),
     "category_hierarchy_paths": (reports.category_hierarchy_paths, reports.CATEGORY_HIERARCHY_PATHS_SQL),
 }
