@@ -16,6 +16,7 @@ not full, some 0.02 per cent of all.
 from __future__ import annotations
 
 import os
+import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
@@ -44,7 +45,8 @@ class WordTokenizer:
     """Token ids of texts, as little-endian 32-bit numbers, with a memory for words.
 
     For tokenizers that drop white space and join no letters or digits with
-    marks, a text's ids are those of its words one after another.
+    marks, a text's ids are those of its words one after another.  Words that the
+    tokenizer's preparation leaves whole go straight to its model.
     """
 
     def __init__(self, path: str):
@@ -54,6 +56,22 @@ class WordTokenizer:
         self.known: dict[bytes, bytes] = {}
         self.older: dict[bytes, bytes] = {}
         self.lower_case = self.tokenizer.encode("A", add_special_tokens=False).ids == self.tokenizer.encode("a", add_special_tokens=False).ids
+        self.model = self.tokenizer.model
+        self.spelling = self._letters()
+        self.letters = frozenset(map(chr, self.spelling))
+
+    def _letters(self) -> dict[int, str]:
+        """Letters of up to two bytes that stay as they are within a word, and how the model spells each."""
+        prepare, split = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if prepare is None or split is None:
+            return {}
+        letters = [c for c in map(chr, range(0x800)) if c.isalpha() and prepare.normalize_str(c) == c]
+        spelled = [split.pre_tokenize_str(c) for c in letters]
+        word = "".join(letters)
+        whole = [piece for piece, _ in split.pre_tokenize_str(prepare.normalize_str(word))]
+        if whole != ["".join(piece for pieces in spelled for piece, _ in pieces)]:
+            return {}
+        return {ord(c): pieces[0][0] for c, pieces in zip(letters, spelled, strict=True)}
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for text in texts:
@@ -75,8 +93,17 @@ class WordTokenizer:
             yield b"".join(map(self.known.__getitem__, words))
 
     def _learn(self, words: set[bytes]) -> None:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        self.known.update(zip(words, [np.array(f.ids, "<u4").tobytes() for f in found], strict=True))
+        others = []
+        for word in words:
+            text = word.decode()
+            if self.letters.issuperset(text):
+                spelled = text if text.isascii() else text.translate(self.spelling)
+                ids = [t.id for t in self.model.tokenize(spelled)] if text else []
+                self.known[word] = struct.pack(f"<{len(ids)}I", *ids)
+            else:
+                others.append(word)
+        found = self.tokenizer.encode_batch_fast([w.decode() for w in others], add_special_tokens=False)
+        self.known.update((w, struct.pack(f"<{len(f)}I", *f.ids)) for w, f in zip(others, found, strict=True))
 
 
 @lru_cache(maxsize=1)
