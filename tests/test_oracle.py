@@ -7,7 +7,7 @@ import pytest
 from oracle import compare
 from starmart.plans import incremental as inc
 from starmart.plans import inspections as ins
-from starmart.plans import backlog, history, quality, refresh, reports, retail, sales, shopping, staging, summaries
+from starmart.plans import backlog, history, polluter_record, quality, refresh, reports, retail, sales, shopping, staging, summaries
 from starmart.plans import shipments as shp
 
 CASES = {
@@ -59,6 +59,9 @@ CASES = {
     "sales_by_city_at_order_time": (history.sales_by_city_at_order_time, history.SALES_BY_CITY_AT_ORDER_TIME_SQL),
     "order_line_staging": (refresh.order_line_staging, staging.ORDER_LINE_STAGING_SQL),
     "order_backlog_by_day": (backlog.order_backlog_by_day, backlog.ORDER_BACKLOG_BY_DAY_SQL),
+    "polluter_record_at_inspection": (
+        polluter_record.polluter_record_at_inspection, polluter_record.POLLUTER_RECORD_AT_INSPECTION_SQL,
+    ),
     "sales_cube": (summaries.sales_cube, summaries.SALES_CUBE_SQL),
     "category_hierarchy_paths": (reports.category_hierarchy_paths, reports.CATEGORY_HIERARCHY_PATHS_SQL),
 }
@@ -68,7 +71,7 @@ CASES = {
 ODD = ("sales_fact", "shipments_fact", "inspections_fact", "retail_fact", "incremental_fact",
        "sales_dropped_lines", "shipments_dropped_lines", "source_duplicate_keys", "retail_dim_customer",
        "repeat_offenders", "customer_retention_by_cohort", "products_bought_together", "retail_fact_quarter_rollup",
-       "dimension_history", "sales_by_city_at_order_time")
+       "dimension_history", "sales_by_city_at_order_time", "polluter_record_at_inspection")
 
 
 @pytest.mark.parametrize("name", sorted(CASES))
