@@ -55,7 +55,8 @@ def _near_names(names: DataFrame, few: int) -> DataFrame:
     near = (F.col("name") < F.col("other_name")) & (F.levenshtein("name", "other_name", 2) >= 0)
     pairs = some.join(other, "contact").where(near).select(F.col("first").alias("a"), "b")
 
-    marks = F.udf(name_marks, "array<struct<mark: string, whole: boolean>>")
+    # Row by row, as a name has hundreds of marks and Arrow would hold those of thousands of names at once.
+    marks = F.udf(name_marks, "array<struct<mark: string, whole: boolean>>", useArrow=False)
     marked = shared.where(F.col("n") > few).select("contact", "first", F.inline(marks("name")))
     whole = marked.where("whole").groupBy("contact", "mark").agg(F.min("first").alias("b"))
     return pairs.union(marked.join(whole, ["contact", "mark"]).where("first <> b").select(F.col("first").alias("a"), "b").distinct())
