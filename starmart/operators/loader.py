@@ -51,7 +51,7 @@ class TableSpec:
     required: tuple[str, ...] = ()
     max_lengths: Mapping[str, int] = field(default_factory=dict)
     foreign_keys: tuple[ForeignKey, ...] = ()
-    # Stored by the values of this column; a load replaces the values it returns rows for.
+    # The column whose values get folders of their own, so that readers skip the others.
     partition_by: str | None = None
 
 

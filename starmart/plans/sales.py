@@ -12,7 +12,6 @@ lookups; ``dropped_lines`` reports them with a reason.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +20,6 @@ from pyspark.sql import functions as F
 from starmart import DEFAULT_LOAD_TIME
 from starmart.functions.dates import date_key
 from starmart.functions.numbers import money
-from starmart.functions.text import ts_literal
 from starmart.operators.calendar import daily_calendar
 from starmart.operators.loader import ForeignKey, LoadContext, TableSpec
 from starmart.operators.merge import insert_missing, upsert
@@ -77,11 +75,6 @@ FACT_SALES = TableSpec(
     ),
 )
 
-# The same fact stored by order year, so that a reload of recent years leaves older files alone.
-FACT_SALES_BY_YEAR = replace(
-    FACT_SALES, name="fact_sales_by_year", ddl="order_year int, " + FACT_SALES.ddl, partition_by="order_year"
-)
-
 DIMS = {s.name: s for s in (DIM_PRODUCT, DIM_TERRITORY, DIM_DATE)}
 
 
@@ -224,24 +217,6 @@ def load_fact(ctx: LoadContext, src: Sources, cells: DataFrame | None = None) ->
     )
 
 
-def load_fact_years(ctx: LoadContext, src: Sources, since: int | None = None) -> WriteStats:
-    """Upsert the fact stored by order year, from year ``since`` on (by default all).
-
-    Earlier years are neither read nor written, in the sources or in the fact.
-    """
-    spec, headers = FACT_SALES_BY_YEAR, src["order_headers"]
-    if since is not None:
-        headers = headers.where(F.col("order_date") >= ts_literal(datetime(since, 1, 1)))
-    cells = fact_cells(ctx, src.with_table("order_headers", headers))
-    cells = cells.withColumn("order_year", F.floor(F.col("date_key") / 10000).cast("int"))
-
-    def build(target: DataFrame) -> DataFrame:
-        kept = target if since is None else target.where(F.col("order_year") >= since)
-        return upsert(kept, cells, spec.keys, ctx.load_time)
-
-    return ctx.run(spec, build, dims=DIMS)
-
-
 def refresh(ctx: LoadContext, src: Sources) -> dict[str, WriteStats]:
     """Refresh the whole mart: dimensions first, then the fact."""
     out = {}

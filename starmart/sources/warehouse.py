@@ -14,18 +14,13 @@ Layout under ``root``::
 
 Version names start with their UTC creation time, so the newest marker is
 the greatest name.
-
-A partitioned table keeps a folder for each value of one column.  A load
-writes only the values it has rows for, and its marker names the version in
-force for every value, so the files of all other values stay as they are.
 """
 
 from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -41,8 +36,6 @@ class WriteStats:
     row_count: int
     rows_affected: int
     max_key: int | None = None
-    # Of a partitioned table: the version that holds each partition.
-    parts: Mapping[str, str] | None = None
 
 
 class Warehouse:
@@ -70,24 +63,14 @@ class Warehouse:
             return None
         m = json.loads(files.read_text(self.spark, f"{self.table_path(name)}/_commits/{markers[-1]}"))
         mk = m.get("max_key")
-        return WriteStats(
-            m["version"], int(m["row_count"]), int(m["rows_affected"]), None if mk is None else int(mk), m.get("parts")
-        )
+        return WriteStats(m["version"], int(m["row_count"]), int(m["rows_affected"]), None if mk is None else int(mk))
 
     def read(self, name: str, schema: str | None = None, stats: WriteStats | None = None) -> DataFrame | None:
         """The committed table, or None when it has never been committed."""
         cur = stats or self.current(name)
         if cur is None:
             return None
-        reader = self.spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
-        if cur.parts:
-            folders = [f"{self.table_path(name)}/version={v}/{part}" for part, v in sorted(cur.parts.items())]
-            rows = reader.option("basePath", self.table_path(name)).parquet(*folders).drop("version")
-            # Spark puts the partition column last.
-            return rows if schema is None else rows.select(self.spark.createDataFrame([], schema).columns)
-        return reader.parquet(f"{self.table_path(name)}/version={cur.version}")
+        return self.staged(name, cur, schema)
 
     def stage(
         self, name: str, df: DataFrame, ddl: str, surrogate: str | None = None, partition_by: str | None = None
@@ -108,37 +91,30 @@ class Warehouse:
         out = observed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
         # A version folder is new for every load, so nothing is ever replaced.
         path = f"{self.table_path(name)}/version={version}"
-        parts = None
         if not partition_by:
             out.write.mode("errorifexists").parquet(path)
         else:
             # A value's rows go to a few files of even size, not to one from every task.
-            even = out.hint("rebalance", partition_by)
-            even.write.mode("errorifexists").partitionBy(partition_by).parquet(path)
-            parts = {part: version for part in files.list_names(self.spark, path)}
+            out.hint("rebalance", partition_by).write.mode("errorifexists").partitionBy(partition_by).parquet(path)
         m = obs.get
         mk = m.get("max_key")
-        return WriteStats(
-            version, int(m.get("rows", 0)), int(m.get("affected", 0)), None if mk is None else int(mk), parts
-        )
+        return WriteStats(version, int(m.get("rows", 0)), int(m.get("affected", 0)), None if mk is None else int(mk))
 
     def staged(self, name: str, stats: WriteStats, ddl: str | None = None) -> DataFrame:
-        reader = self.spark.read if ddl is None else self.spark.read.schema(ddl)
-        return reader.parquet(f"{self.table_path(name)}/version={stats.version}")
+        path = f"{self.table_path(name)}/version={stats.version}"
+        if ddl is None:
+            return self.spark.read.parquet(path)
+        # Spark puts a column that the files are stored by last.
+        return self.spark.read.schema(ddl).parquet(path).select(self.spark.createDataFrame([], ddl).columns)
 
     def commit(self, name: str, stats: WriteStats) -> None:
-        """Make a staged version the table's current state; of a partitioned
-        table, the current state of the partitions it holds."""
-        if stats.parts is not None:
-            before = self.current(name)
-            stats = replace(stats, parts={**(before.parts or {} if before else {}), **stats.parts})
+        """Make a staged version the table's current state."""
         marker = {
             "version": stats.version,
             "committed_at": utc_now().isoformat(),
             "row_count": stats.row_count,
             "rows_affected": stats.rows_affected,
             "max_key": stats.max_key,
-            "parts": stats.parts,
         }
         files.write_text(self.spark, f"{self.table_path(name)}/_commits", f"{stats.version}.json", json.dumps(marker))
         self._known[name] = stats

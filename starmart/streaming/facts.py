@@ -1,8 +1,8 @@
 """Streaming jobs that keep facts and a dimension current as rows arrive.
 
-All read their stream as Parquet files, write their output as a keyed
-change log (see ``changelog``) from ``foreachBatch`` and keep progress in a
-checkpoint folder, so a restart resumes without losing or double-counting
+All read their stream as Parquet files, append what each micro-batch changed
+to a Parquet folder (see ``batches``) from ``foreachBatch`` and keep progress in
+a checkpoint folder, so a restart resumes without losing or double-counting
 rows.  After the whole stream is consumed each output equals the batch load.
 
 - Sales and shipments facts: order lines are de-duplicated by Spark's streaming state,
@@ -33,7 +33,12 @@ from starmart.sources.locations import job_root
 from starmart.sources.reader import Sources, read_sources
 from starmart.sources.schemas import SOURCE_DDL
 from starmart.sources.warehouse import utc_now
-from starmart.streaming.changelog import read_batches, read_latest, stream_source, write_batch, write_changes
+from starmart.streaming.batches import append_batch, newest_rows, read_batches, stream_source
+
+
+def _read(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
+    """The state of a table that a stream keeps current."""
+    return newest_rows(read_batches(spark, path, spec.ddl), spec.keys)
 
 
 def _run(query) -> None:
@@ -74,7 +79,7 @@ def _stream_cells(
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         out = batch.select(*spec.keys, "total_quantity", money("_amount").alias("total_amount"), stamp.alias("load_time"))
-        write_changes(out, out_path, batch_id, spec.keys, spec.ddl)
+        append_batch(out, out_path, batch_id)
 
     writer = cells.writeStream.outputMode("update").foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -108,7 +113,7 @@ def stream_sales_fact(
 
 
 def read_sales_fact(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, sales.FACT_SALES.keys, sales.FACT_SALES.ddl)
+    return _read(spark, out_path, sales.FACT_SALES)
 
 
 def streaming_sales_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -157,7 +162,7 @@ def stream_shipments_fact(
 
 
 def read_shipments_fact(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, shipments.FACT_SHIPMENTS.keys, shipments.FACT_SHIPMENTS.ddl)
+    return _read(spark, out_path, shipments.FACT_SHIPMENTS)
 
 
 def streaming_shipments_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -197,7 +202,7 @@ def stream_inspections_fact(
     with_day = proceedings.withColumn("day", F.to_date("proceeding_date"))
     cell_cols = ["polluter_id", "inspector_id", "day"]
     cols = ["proceeding_id", "violation_id", "fine"]
-    seen_ddl = SOURCE_DDL["proceeding_violations"] + ", batch_id long, month date"
+    seen_ddl = SOURCE_DDL["proceeding_violations"] + ", month date"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -206,8 +211,8 @@ def stream_inspections_fact(
         fresh = batch.select(*cols).join(
             with_day.select("proceeding_id", F.trunc("day", "MM").alias("month")), "proceeding_id", "left"
         )
-        write_batch(fresh, seen_path, batch_id, partition_by=("month",))
-        seen = read_batches(spark, seen_path, seen_ddl.replace(", batch_id long", ""), before=batch_id + 1)
+        append_batch(fresh, seen_path, batch_id, "month")
+        seen = read_batches(spark, seen_path, seen_ddl)
         touched = (
             seen.where(F.col("batch_id") == batch_id)
             .select("proceeding_id")
@@ -221,8 +226,7 @@ def stream_inspections_fact(
         in_cells = with_day.join(touched, cell_cols, "left_semi").select("proceeding_id")
         rows = seen.join(in_cells, "proceeding_id", "left_semi").select(*cols)
         cells = inspections.fact_cells(ctx, src.with_table("proceeding_violations", rows))
-        spec = inspections.FACT_REPORT
-        write_changes(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id, spec.keys, spec.ddl)
+        append_batch(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id)
 
     deduped = violations.dropDuplicates(["proceeding_id", "violation_id"])
     writer = deduped.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
@@ -234,7 +238,7 @@ def stream_inspections_fact(
 
 
 def read_inspections_fact(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, inspections.FACT_REPORT.keys, inspections.FACT_REPORT.ddl)
+    return _read(spark, out_path, inspections.FACT_REPORT)
 
 
 def streaming_inspections_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -271,16 +275,16 @@ def stream_retail_fact(
     prod = ctx.lookup(retail.DIM_PRODUCT, ["product_id", "product_key"])
     sold = lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount").dropDuplicates(["order_id", "line_no"])
     joined = sold.join(headers.select("order_id", "customer_id", "order_date"), "order_id").join(cust, "customer_id").join(prod, "product_id")
-    columns = "order_id long, product_key long, customer_key long, order_date timestamp_ntz, quantity int, unit_price decimal(19,4), discount decimal(4,2)"
-    spec = retail.FACT_REPORTS
+    columns = "order_id long, line_no int, product_key long, customer_key long, order_date timestamp_ntz, quantity int, unit_price decimal(19,4), discount decimal(4,2)"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        write_batch(batch.select(*spark.createDataFrame([], columns).columns), seen_path, batch_id)
-        seen = read_batches(spark, seen_path, columns, before=batch_id + 1)
+        append_batch(batch.select(*spark.createDataFrame([], columns).columns), seen_path, batch_id)
+        seen = read_batches(spark, seen_path, columns)
         touched = seen.where(F.col("batch_id") == batch_id).select("product_key", "customer_key").distinct()
-        cells = retail.sum_cells(seen.join(touched, ["product_key", "customer_key"], "left_semi"))
-        write_changes(cells.withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id, spec.keys, spec.ddl)
+        # A batch that ran twice has stored its lines twice.
+        own = seen.join(touched, ["product_key", "customer_key"], "left_semi").dropDuplicates(["order_id", "line_no"])
+        append_batch(retail.sum_cells(own).withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id)
 
     writer = joined.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -291,7 +295,7 @@ def stream_retail_fact(
 
 
 def read_retail_fact(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, retail.FACT_REPORTS.keys, retail.FACT_REPORTS.ddl)
+    return _read(spark, out_path, retail.FACT_REPORTS)
 
 
 def streaming_retail_fact(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
@@ -325,7 +329,6 @@ def stream_customer_dimension(
     and the batch's time.
     """
     spec = retail.DIM_CUSTOMER
-    attrs = ["full_name", "phone", "email", "city"]
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -333,15 +336,15 @@ def stream_customer_dimension(
         if conflicting_keys(raw, ["customer_id"]):
             raise LoadRejected("dim_customer: a customer_id carries two different rows")
         rows = raw.select("customer_id", full_name("first_name", "last_name").alias("full_name"), "phone", "email", "city")
-        current = read_latest(spark, out_path, spec.keys, spec.ddl, before=batch_id)
-        matched = current.join(rows, "customer_id").select(
-            "customer_key", "customer_id", *[rows[c] for c in attrs], current["load_time"]
-        )
-        fresh = rows.join(current.select("customer_id"), "customer_id", "left_anti").withColumn(
-            "load_time", ts_literal(clock())
-        )
-        fresh = assign_keys(fresh, "customer_key", ["customer_id"], start=max_key(current, "customer_key"))
-        write_changes(matched.unionByName(fresh.select(*matched.columns)), out_path, batch_id, spec.keys, spec.ddl)
+        before = read_batches(spark, out_path, spec.ddl).where(F.col("batch_id") < batch_id)
+        # Only the batch's own customers are grouped, however many the dimension has.
+        own = before.join(rows.select("customer_id"), "customer_id", "left_semi")
+        known = newest_rows(own, spec.keys).select("customer_id", "customer_key", "load_time")
+        both, columns = rows.join(known, "customer_id", "left"), spark.createDataFrame([], spec.ddl).columns
+        matched = both.where("customer_key is not null")
+        fresh = both.where("customer_key is null").drop("customer_key").withColumn("load_time", ts_literal(clock()))
+        fresh = assign_keys(fresh, "customer_key", ["customer_id"], start=max_key(before, "customer_key"))
+        append_batch(matched.select(columns).unionByName(fresh.select(columns)), out_path, batch_id)
 
     writer = shoppers.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
@@ -352,7 +355,7 @@ def stream_customer_dimension(
 
 
 def read_customer_dimension(spark: SparkSession, out_path: str) -> DataFrame:
-    return read_latest(spark, out_path, retail.DIM_CUSTOMER.keys, retail.DIM_CUSTOMER.ddl)
+    return _read(spark, out_path, retail.DIM_CUSTOMER)
 
 
 def streaming_customer_dimension(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

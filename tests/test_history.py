@@ -1,14 +1,14 @@
-"""Customer history, the fact stored by year, stream snapshots and category
+"""Customer history, the fact stored by year, stream batches and category
 trees on small rows made up for the tests."""
 
 import os
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from sources_builder import TS, D, shop, tables
 from starmart.operators.loader import LoadContext
-from starmart.plans import history, reports, sales
+from starmart.plans import history, reports, sales, sales_years
 from starmart.sources.reader import read_sources
-from starmart.streaming import changelog
+from starmart.streaming import batches
 
 
 def _state(day, city, phone=None, customer=7):
@@ -44,50 +44,38 @@ def test_reload_by_year_leaves_older_files(spark, scratch):
     lines = [(o, 1, 100, 2, D("1"), D("0"), D("2"), None, TS) for o in (1, 2, 3)]
     src = shop(spark, lines, headers)
     ctx = LoadContext(spark, scratch, TS)
-    for load in (sales.load_dim_product, sales.load_dim_territory, sales.load_dim_date, sales.load_fact_years):
+    for load in (sales.load_dim_product, sales.load_dim_territory, sales.load_dim_date):
         load(ctx, src)
-    name = sales.FACT_SALES_BY_YEAR.name
-    first = ctx.warehouse.current(name)
-    sales.load_fact_years(ctx, shop(spark, lines + [(o, 2, *lines[0][2:]) for o in (1, 2, 3)], headers), since=2022)
-    now = ctx.warehouse.current(name)
-    assert now.parts["order_year=2021"] == first.version
-    assert now.parts["order_year=2022"] == now.parts["order_year=2023"] == now.version != first.version
-    got = {r.order_year: r.total_quantity for r in ctx.read(sales.FACT_SALES_BY_YEAR).collect()}
-    assert got == {2021: 2, 2022: 4, 2023: 4}
-
-
-def test_snapshots_replace_older_batches(spark, scratch, monkeypatch):
-    monkeypatch.setattr(changelog, "SNAPSHOT_EVERY", 2)
-    ddl, write = "k int, v int", changelog.files.write_text
+    loads = [(TS, None)]
+    sales_years.load_years(ctx, src, [])
+    for second, since in ((1, 2022), (2, 2023)):
+        lines += [(o, second + 1, *lines[0][2:]) for o in (1, 2, 3)]
+        ctx = LoadContext(spark, scratch, TS + timedelta(seconds=second))
+        sales_years.load_years(ctx, shop(spark, lines, headers), loads, since)
+        loads.append((ctx.load_time, since))
+        written = {r.order_year for r in ctx.read(sales_years.load_table(ctx.load_time)).collect()}
+        assert written == set(range(since, 2024))
+    fact = sales_years.newest_years(ctx, loads)
+    assert {r.order_year: r.total_quantity for r in fact.collect()} == {2021: 2, 2022: 4, 2023: 6}
+    assert {r.load_time for r in fact.collect()} == {TS}  # a cell keeps the time of the load that made it
+
+
+def test_a_batch_that_runs_again_replaces_its_rows(spark, scratch):
+    ddl = "k int, v int"
 
     def batch(n, *rows):
-        changelog.write_changes(spark.createDataFrame(rows, ddl), scratch, n, ["k"], ddl)
+        batches.append_batch(spark.createDataFrame(rows, ddl), f"{scratch}/t", n)
 
-    def state(before=None):
-        return {r.k: r.v for r in changelog.read_latest(spark, scratch, ["k"], ddl, before).collect()}
+    def state():
+        return {r.k: r.v for r in batches.newest_rows(batches.read_batches(spark, f"{scratch}/t", ddl), ["k"]).collect()}
 
+    assert state() == {}
     batch(0, (1, 10), (2, 20), (None, 5))
-    batch(1, (2, 21))
-    batch(2, (3, 30), (None, 6))
-
-    def stopped(session, folder, *rest):
-        if folder.endswith("_snapshots_committed"):
-            raise RuntimeError("stopped for the test")
-        return write(session, folder, *rest)
-
-    with monkeypatch.context() as patch:
-        patch.setattr(changelog.files, "write_text", stopped)
-        try:
-            batch(3, (1, 11))
-        except RuntimeError:
-            pass
-    want = {1: 11, 2: 21, 3: 30, None: 6}
-    assert state() == want
-    batch(3, (1, 11))  # the batch again, after a restart
-    assert state() == want
-    assert state(before=2) == {1: 10, 2: 21, None: 5}
-    files = changelog.read_latest(spark, scratch, ["k"], ddl).inputFiles()
-    assert files and all("before=4" in f for f in files)
+    batch(1, (2, 21))  # stopped before it was whole
+    batch(1, (2, 19), (None, 6))
+    assert state() == {1: 10, 2: 19, None: 6}
+    batch(2, (2, None))
+    assert state() == {1: 10, 2: None, None: 6}
 
 
 def test_category_paths_of_cycles_orphans_and_deep_trees(spark):

@@ -12,8 +12,8 @@ from starmart.operators.loader import LoadContext
 from starmart.plans import inspections, retail, sales, shipments
 from starmart.sources.reader import read_sources
 from starmart.sources.schemas import SOURCE_DDL
-from starmart.streaming import changelog, facts
-from starmart.streaming.changelog import stream_source
+from starmart.streaming import facts
+from starmart.streaming.batches import append_batch, stream_source
 
 STREAMED = ("order_lines", "proceeding_violations", "shoppers")
 
@@ -107,7 +107,7 @@ def _start_customers(spark, src, ctx, inbox, scratch):
 
 @pytest.mark.parametrize(
     "job,stop",
-    [("sales", "before marker"), ("sales", "after marker"), ("inspections", "after marker"), ("customers", "after marker")],
+    [("sales", "half written"), ("sales", "written"), ("inspections", "written"), ("customers", "half written"), ("customers", "written")],
 )
 def test_one_restart_recovers_from_a_stop_inside_a_batch(spark, sf001, split_folder, scratch, monkeypatch, job, stop):
     src, ctx = read_sources(spark, sf001), LoadContext(spark, scratch, DEFAULT_LOAD_TIME)
@@ -122,15 +122,13 @@ def test_one_restart_recovers_from_a_stop_inside_a_batch(spark, sf001, split_fol
         loads, start, read, want = (), _start_customers, facts.read_customer_dimension, retail.retail_dim_customer
     for load in loads:
         load(ctx, src)
-    write = changelog.files.write_text
 
-    def stopped(*args):
-        if stop == "after marker":
-            write(*args)
+    def stopped(rows, *args):
+        append_batch(rows.where("hash(*) % 2 = 0") if stop == "half written" else rows, *args)
         raise RuntimeError("stopped for the test")
 
     with monkeypatch.context() as patch:
-        patch.setattr(changelog.files, "write_text", stopped)
+        patch.setattr(facts, "append_batch", stopped)
         with pytest.raises(Exception, match="stopped for the test"):
             start(spark, src, ctx, split_folder, scratch)
     start(spark, src, ctx, split_folder, scratch)
