@@ -92,4 +92,6 @@ def ablations(ledger: DataFrame, policy: Policy, rules: Sequence[Rule] = RULES)
 def judge_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its measurements, failure bits and the current policy's verdict."""
     ledger = rule_ledger(spark.read.parquet(f"{folder}/documents.parquet"))
-    return ledger.withColumns({"base_failed": ~passes(BASE), "kept": passes(CURRENT)})
+    first = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    verdicts = (~passes(BASE)).alias("base_failed"), passes(CURRENT).alias("kept")
+    return ledger.select(*first, *verdicts, *[c for c in ledger.columns if c not in first])

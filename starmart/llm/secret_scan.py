@@ -168,7 +168,7 @@ def list_secrets(spark: SparkSession, folder: str) -> DataFrame:
     """For every document: how many secrets of each kind, a digest of those found by pattern, and all spans."""
     found = scan_texts(spark.read.parquet(f"{folder}/documents.parquet"))
     by_pattern = F.filter("secrets", lambda s: s["kind"] != "entropy")
+    *patterns, entropy = [F.size(F.expr(f"filter(secrets, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in KINDS]
     return found.select(
-        "doc_id", *[F.size(F.expr(f"filter(secrets, s -> s.kind = '{k}')")).cast("long").alias(f"n_{k}") for k in KINDS],
-        F.sha2(_listing(by_pattern), 256).alias("base_sha256"), _listing(F.col("secrets")).alias("spans"),
+        "doc_id", *patterns, F.sha2(_listing(by_pattern), 256).alias("base_sha256"), _listing(F.col("secrets")).alias("spans"), entropy
     )

@@ -24,11 +24,12 @@ from starmart.sources.locations import shared_root
 
 # Rules by host and path, applied before the block list; the longest that fits wins.
 RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
-# Sites of advertisers and link farms, blocked under each of their top-level domains with all subdomains.
-BLOCKED_SITES = ("ads-track", "adult-x", "casino-win", "cheap-pills", "free-bets", "spam-farm")
-BLOCKED_DOMAINS = tuple(f"{site}.example.{top}" for site in BLOCKED_SITES for top in ("com", "net", "org"))
+# Words that advertisers, casinos and link farms carry in their names.
+SUSPECT_WORDS = ("ads", "adult", "bets", "betting", "casino", "pills", "porn", "spam", "viagra", "xxx")
 # A level's size in bytes, enough for about 50 million listed hosts.
 MAX_LEVEL_BYTES = 64 << 20
+# A host and all its parent domains.
+_PARENTS = "transform(sequence(1, size(split(host, '[.]'))), i -> substring_index(host, '.', -i))"
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -99,8 +100,7 @@ def build_cascade(hosts: DataFrame, domains: DataFrame) -> list[Level]:
     """
     shared_root(hosts.sparkSession)  # names the checkpoint folder if the session has none
     every = hosts.select("host").distinct()
-    parents = F.expr("transform(sequence(1, size(split(host, '[.]'))), i -> substring_index(host, '.', -i))")
-    below = every.select("host", F.explode(parents).alias("domain")).join(domains.select("domain"), "domain", "left_semi")
+    below = every.select("host", F.explode(F.expr(_PARENTS)).alias("domain")).join(domains.select("domain"), "domain", "left_semi")
     listed = below.select("host").distinct().withColumn("listed", F.lit(True))
     left = every.join(listed, "host", "left").select("host", F.coalesce("listed", F.lit(False)).alias("listed")).checkpoint()
     levels: list[Level] = []
@@ -123,6 +123,17 @@ def is_listed(levels: Sequence[Level]) -> Column:
     return answer
 
 
+def suspect_domains(urls: DataFrame, words: Sequence[str] = SUSPECT_WORDS) -> DataFrame:
+    """Every ``domain`` in the column ``url`` whose own name has one of ``words`` among its hyphenated parts.
+
+    Top-level domains are never listed, nor are null urls and those without a host.
+    """
+    hosts = urls.select(url_parts(F.col("url"))[0].alias("host")).distinct()
+    domains = hosts.select(F.explode(F.expr(_PARENTS)).alias("domain")).where(F.col("domain").contains("."))
+    name = F.split(F.substring_index("domain", ".", 1), "-")
+    return domains.where(F.arrays_overlap(name, F.array(*map(F.lit, words)))).distinct()
+
+
 def filter_pages(pages: DataFrame, domains: DataFrame, rules: dict[str, str] = RULES) -> DataFrame:
     """``page_id``, ``host``, ``path``, the ``rule`` that fits (or null) and ``verdict`` for each row of ``pages``.
 
@@ -140,6 +151,6 @@ def filter_pages(pages: DataFrame, domains: DataFrame, rules: dict[str, str] = R
 
 
 def judge_pages(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page's host, path, rule and verdict, with the default rules and block list."""
-    domains = spark.createDataFrame([(d,) for d in BLOCKED_DOMAINS], "domain string")
-    return filter_pages(spark.read.parquet(f"{folder}/pages.parquet"), domains)
+    """Every page's host, path, rule and verdict, with the default rules and a block list of the pages' suspect domains."""
+    pages = spark.read.parquet(f"{folder}/pages.parquet")
+    return filter_pages(pages, suspect_domains(pages))
