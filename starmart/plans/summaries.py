@@ -34,12 +34,13 @@ def cube(lines: DataFrame) -> DataFrame:
         F.sum("q").alias("q"), F.sum("a").alias("a"), F.count(F.lit(1)).alias("parts"), F.sum("first").alias("orders")
     )
     levels = [
-        [F.col(c) for c in (*place, *kind, *time, "customer_id")]
+        F.struct(*[(F.col(c) if c in (*place, *kind, *time) else F.lit(None).cast("int")).alias(c) for c in CUBE], F.lit(bool(kind)).alias("by_category"))
         for place, kind, time in product([("territory_id",), ()], [("category_id",), ()], [("year", "month"), ("year",), ()])
     ]
-    per_customer = shoppers.groupingSets(levels, *CUBE, "customer_id").agg(
-        F.sum("q").alias("q"), F.sum("a").alias("a"),
-        F.when(F.grouping("category_id") == 1, F.sum("orders")).otherwise(F.sum("parts")).alias("orders"),
+    # All sums of a customer are in one partition, so the twelve copies of a row are summed where they are made.
+    copies = shoppers.repartition("customer_id").select("customer_id", "q", "a", "parts", "orders", F.explode(F.array(*levels)).alias("level"))
+    per_customer = copies.select("*", "level.*").groupBy("customer_id", "by_category", *CUBE).agg(
+        F.sum("q").alias("q"), F.sum("a").alias("a"), F.sum(F.when(F.col("by_category"), F.col("parts")).otherwise(F.col("orders"))).alias("orders")
     )
     return per_customer.groupBy(*CUBE).agg(
         F.sum("q").cast("long").alias("total_quantity"), F.sum("a").cast("decimal(38,6)").alias("total_amount"),
