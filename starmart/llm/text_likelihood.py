@@ -6,8 +6,9 @@ after the one before.  For each step, several predictors look up how it went
 before in the whole collection after the same last bytes, the same start of the
 word, or the same word before; their log-odds are added with weights that depend
 on the place in the word and on which contexts are known.  A table of outcomes
-corrects the sum.  Weights and corrections are learned online from training
-documents, each judged as if it had not been counted.
+corrects the sum.  Weights and corrections are learned online from all training
+documents, each judged as if it had not been counted.  Every task reads its own
+share of them; the weights that count are the mean over all tasks.
 
 The counts behind a context live in tables of fixed size, found by a hash, so a
 task holds them whatever the size of the collection.  What grows with the
@@ -20,8 +21,8 @@ from __future__ import annotations
 
 import heapq
 import math
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -37,8 +38,7 @@ OFFSETS = np.concatenate([[0], np.cumsum([1 << b for b in TABLE_BITS])])
 PLACES, GATES = 8, 32
 BINS = 64
 STEP = 12.0  # log-odds are stored in steps of 1/12
-# Training documents that weights and corrections are learned from, and their greatest length in bytes.
-TUNING_DOCS, TUNING_BYTES = 1500, 50_000
+STRIDE = 8000  # steps after which the weights move while they are learned
 BLOCK_BYTES, TASK_BYTES, PIECE = 12 << 20, 1 << 30, 48 << 10
 PARTS = 64
 LEAD, END = b"\n" * 5, 10
@@ -186,6 +186,15 @@ def odds(no: np.ndarray, yes: np.ndarray) -> np.ndarray:
     return np.clip(np.rint(np.log((yes + 0.4) / (no + 0.4)) * STEP), -127, 127).astype(np.int8)
 
 
+def left_out(counts: np.ndarray) -> np.ndarray:
+    """Log-odds at each place for a step that is counted there itself: first if it went no, then if yes."""
+    out = np.empty(counts.shape, np.int8)
+    for at in range(0, len(counts), 1 << 20):
+        no, yes = counts[at : at + (1 << 20)].T.astype(np.float32)
+        out[at : at + (1 << 20)] = np.stack([odds(np.maximum(no - 1, 0), yes), odds(no, np.maximum(yes - 1, 0))], axis=1)
+    return out.ravel()
+
+
 @dataclass
 class Model:
     """What a task needs to score texts; a few tens of megabytes at any size of the collection."""
@@ -217,33 +226,46 @@ class Model:
         lost = np.log(1 + np.exp(mixed * (1 - 2 * steps.went.astype(np.float32))))
         return np.add.reduceat(lost, steps.first_of_byte) / np.float32(math.log(2))
 
-    def tune(self, texts: list[bytes], counts: np.ndarray) -> None:
-        """Learn weights and corrections online from texts that ``counts`` include, leaving each step out of its own counts."""
-        outcomes = np.zeros((GATES * BINS, 2))
-        for turn in range(2):
-            for data, scored in pieces(texts):
-                steps = read_steps(data, scored, self.spelling)
-                seen = []
-                for k, slots in enumerate(steps.slots):
-                    own = counts[OFFSETS[k] : OFFSETS[k + 1]][slots].astype(np.int64)
-                    own[np.arange(len(own)), steps.went.astype(np.int64)] -= 1
-                    seen.append(odds(np.maximum(own[:, 0], 0), np.maximum(own[:, 1], 0)))
-                gate = self.gates(steps, seen)
-                if turn:
-                    np.add.at(outcomes, (self.bins(gate, self.mixed(gate, seen)), steps.went.astype(np.int64)), 1)
-                    continue
-                for some in np.array_split(np.arange(len(gate)), max(1, len(gate) // 2000)):
-                    own_gate, own_seen = gate[some], [s[some] for s in seen]
-                    error = steps.went[some] - 1 / (1 + np.exp(-self.mixed(own_gate, own_seen)))
-                    size = np.sqrt(np.bincount(own_gate, minlength=GATES) + 25.0)
-                    for k, own in enumerate([*own_seen, np.float32(STEP)]):
-                        slope = np.bincount(own_gate, error * own / STEP, minlength=GATES)
-                        self.weights[k] += (0.03 * slope / size / (STEP if k < len(own_seen) else 1)).astype(np.float32)
+    def learn(self, batches: Iterable[list[bytes]]) -> np.ndarray:
+        """What texts teach about weights and corrections, as sums that add up over the parts of a collection.
+
+        ``tables`` must be those of ``left_out``, from counts that include the texts.
+        """
+        started, self.weights = self.weights, self.weights.copy()
+        number, outcomes = np.zeros(GATES), np.zeros(2 * GATES * BINS)
+        for data, scored in (p for texts in batches for p in pieces(texts)):
+            steps = read_steps(data, scored, self.spelling)
+            seen = [self.tables[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]][slots << 1 | steps.went] for k, slots in enumerate(steps.slots)]
+            gates = self.gates(steps, seen)
+            for at in range(0, len(gates), STRIDE):
+                some = slice(at, at + STRIDE)
+                gate, own, went = gates[some], [s[some] for s in seen], steps.went[some]
+                mixed = self.mixed(gate, own)
+                outcomes += np.bincount(self.bins(gate, mixed) << 1 | went, minlength=len(outcomes))
+                error = went - 1 / (1 + np.exp(-mixed))
+                here = np.bincount(gate, minlength=GATES)
+                number += here
+                rate = 0.03 / np.sqrt(here + 25.0)
+                for k, one in enumerate(own):
+                    self.weights[k] += np.bincount(gate, error * one, minlength=GATES) * rate / STEP**2
+                self.weights[-1] += np.bincount(gate, error, minlength=GATES) * rate
+        learned, self.weights = self.weights, started
+        return np.concatenate([(learned * number).ravel(), number, outcomes])
+
+    def settle(self, sums: np.ndarray) -> None:
+        """Take the mean weights of all parts of the collection, and the corrections that all their outcomes ask for."""
+        weights, number, outcomes = np.split(sums, [self.weights.size, self.weights.size + GATES])
+        self.weights = np.where(number > 0, weights.reshape(-1, GATES) / np.maximum(number, 1), self.weights).astype(np.float32)
+        outcomes = outcomes.reshape(-1, 2)
         middle = (np.arange(GATES * BINS) % BINS + 0.5 - BINS / 2) * 16 / BINS
         # A bin with few outcomes keeps its own value.
         yes, all_of = outcomes[:, 1] + 20 / (1 + np.exp(-middle)), outcomes.sum(1) + 20
         self.corrections = np.log(yes / (all_of - yes)).astype(np.float32)
 
+    def tune(self, texts: list[bytes], counts: np.ndarray) -> None:
+        """Learn weights and corrections from texts that ``counts`` include, leaving each step out of its own counts."""
+        self.settle(replace(self, tables=left_out(counts)).learn([texts]))
+
 
 def held_out(doc_id: str = "doc_id") -> Column:
     """Whether a document is kept out of training: about every fifth, by a checksum of its id."""
@@ -274,8 +296,17 @@ def _block_words(key: tuple, table: pa.Table) -> pa.Table:
     return pa.table({"block": block, "word": coded.dictionary.cast(pa.binary()), "n": pa.array(seen, pa.int64())})
 
 
+def _packed(counts: np.ndarray) -> bytes:
+    """Counts with their lowest bytes first, then the next: most are small, so shuffled files shrink to a fraction."""
+    return counts.astype("<u4").reshape(-1, 1).view(np.uint8).T.tobytes()
+
+
+def _unpacked(data: bytes | pa.Buffer) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
+
+
 def train(docs: DataFrame, frequency: np.ndarray, text_bytes: int) -> Model:
-    """Count the steps of all training ``docs`` in parallel, and tune the mix on some of them."""
+    """Count the steps of all training ``docs`` in parallel, then tune the mix on all of them."""
     spelling = Spelling(frequency)
     spark = docs.sparkSession
     part = -(-int(OFFSETS[-1]) // PARTS)
@@ -283,17 +314,17 @@ def train(docs: DataFrame, frequency: np.ndarray, text_bytes: int) -> Model:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = count_steps(map(_texts, batches), spelling)
         for p in range(PARTS):
-            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "counts": [counts[p * part : (p + 1) * part].tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "counts": [_packed(counts[p * part : (p + 1) * part])]})
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for p, own in zip(batch["part"].to_pylist(), batch["counts"], strict=True):
-                own = np.frombuffer(own.as_buffer(), np.uint32)
+                own = _unpacked(own.as_buffer())
                 sums[p] = sums[p] + own if p in sums else own.astype(np.int64)
         for p, own in sums.items():
             capped = np.minimum(own, np.iinfo(np.uint32).max).astype(np.uint32)
-            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "counts": [capped.tobytes()]})
+            yield pa.RecordBatch.from_pydict({"part": pa.array([p], pa.int32()), "counts": [_packed(capped)]})
 
     tasks = max(spark.sparkContext.defaultParallelism, -(-text_bytes // TASK_BYTES))
     ddl = "part int, counts binary"
@@ -301,15 +332,22 @@ def train(docs: DataFrame, frequency: np.ndarray, text_bytes: int) -> Model:
     summed = learned.select("text").coalesce(tasks).mapInArrow(count, ddl).repartition(PARTS // 4, "part").mapInArrow(add, ddl)
     counts = np.zeros((OFFSETS[-1], 2), np.uint32)
     for row in summed.toLocalIterator():
-        own = np.frombuffer(row["counts"], np.uint32).reshape(-1, 2)
+        own = _unpacked(row["counts"]).reshape(-1, 2)
         counts[row["part"] * part : row["part"] * part + len(own)] = own
 
     weights = np.zeros((len(TABLE_BITS) + 1, GATES), np.float32)
     weights[:-1] = 0.3 / STEP
     tables = np.concatenate([odds(own[:, 0], own[:, 1]) for own in np.array_split(counts, 16)])
     model = Model(spelling, tables, weights, np.zeros(GATES * BINS, np.float32))
-    chosen = learned.where(F.octet_length("text") <= TUNING_BYTES).orderBy(F.xxhash64("doc_id"), "text").limit(TUNING_DOCS)
-    model.tune([normalised(r["text"]) for r in chosen.select("text").collect()], counts)
+    start = spark.sparkContext.broadcast(replace(model, tables=left_out(counts)))
+
+    def tune(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield pa.RecordBatch.from_pydict({"sums": [start.value.learn(map(_texts, batches)).tobytes()]})
+
+    # Some thirty kilobytes for each task, which reads up to a gigabyte.
+    taught = learned.select("text").coalesce(tasks).mapInArrow(tune, "sums binary").collect()
+    start.destroy()
+    model.settle(sum((np.frombuffer(row["sums"]) for row in taught), np.zeros(weights.size + GATES + 2 * GATES * BINS)))
     return model
 
 

@@ -5,6 +5,7 @@ import random
 import re
 import zlib
 from collections import Counter
+from dataclasses import replace
 
 import numpy as np
 import pytest
@@ -83,3 +84,20 @@ def test_empty_and_untrained_tables(spark):
     only = next(i for i in range(99) if zlib.crc32(str(i).encode()) % 5 == 1)
     row = lm.score_texts(spark.createDataFrame([(only, "held out", None, None, None)], SCHEMA)).collect()[0]
     assert row["n_known"] == row["train_tokens"] == 0 and row["score"] < 0
+
+
+def test_every_training_text_teaches_the_weights_however_long(spark):
+    rng = random.Random(4)
+    text = " ".join(rng.choice(["stone", "river", "light", "of", "the"]) for _ in range(15_000))  # made up for the test
+    docs = spark.createDataFrame([(1, text, False), (2, "of the river", True)], "doc_id long, text string, held_out boolean")
+    model = lm.train(docs, np.ones((256, 256)), len(text))
+    assert not np.allclose(model.weights[:-1], 0.3 / lm.STEP)
+
+
+def test_what_parts_of_a_collection_teach_adds_up(model):
+    texts = [lm.normalised(t) for t in ("the river of light", "stone " * 40, "")]
+    steps = sum(len(lm.read_steps(*p, model.spelling).went) for p in lm.pieces(texts))
+    learner = replace(model, tables=lm.left_out(lm.count_steps([texts], model.spelling)))
+    sums = sum(learner.learn([[t]]) for t in texts)
+    numbers, outcomes = np.split(sums[model.weights.size :], [lm.GATES])
+    assert numbers.sum() == outcomes.sum() == steps
