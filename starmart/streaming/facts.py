@@ -12,13 +12,15 @@ rows.  After the whole stream is consumed each output equals the batch load.
   later violation row can change, so each micro-batch recomputes only the
   cells it touched, from the violation rows seen so far in those cells'
   months (the seen rows are stored partitioned by proceeding month).
+- Retail fact: headers and lines arrive as two streams; each micro-batch joins
+  its rows to the stored ones and recomputes the cells it touched.
 - Customer dimension: each micro-batch upserts its customers into the
   dimension as it stands after the previous batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart import DEFAULT_LOAD_TIME
@@ -266,27 +268,46 @@ def stream_retail_fact(
 ):
     """Start the streaming retail fact over a stream of order headers and one of order lines.
 
-    Spark's streaming join holds each header and line until the other comes,
-    however late, so neither stream has a watermark.  Distinct orders and
-    rounded means don't add up over batches: the joined lines are stored, and
-    each micro-batch sums the cells that it touched from all their lines.
+    A header and its lines may come in any order and however late, so all rows
+    that arrived are stored, not held in memory.  Each micro-batch joins its new
+    rows to the stored ones.  Distinct orders and rounded means don't add up over
+    batches: the joined lines are stored too, and the batch sums the cells that it
+    touched from all their lines.
     """
     cust = ctx.lookup(retail.DIM_CUSTOMER, ["customer_id", "customer_key"])
     prod = ctx.lookup(retail.DIM_PRODUCT, ["product_id", "product_key"])
-    sold = lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount").dropDuplicates(["order_id", "line_no"])
-    joined = sold.join(headers.select("order_id", "customer_id", "order_date"), "order_id").join(cust, "customer_id").join(prod, "product_id")
+    sold = lines.select("order_id", "line_no", "product_id", "quantity", "unit_price", "discount", F.lit(False).alias("is_header"))
+    placed = headers.select("order_id", "customer_id", "order_date", F.lit(True).alias("is_header"))
+    both = sold.unionByName(placed, allowMissingColumns=True)
+    arrived_ddl = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in both.schema.fields)
     columns = "order_id long, line_no int, product_key long, customer_key long, order_date timestamp_ntz, quantity int, unit_price decimal(19,4), discount decimal(4,2)"
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        append_batch(batch.select(*spark.createDataFrame([], columns).columns), seen_path, batch_id)
-        seen = read_batches(spark, seen_path, columns)
-        touched = seen.where(F.col("batch_id") == batch_id).select("product_key", "customer_key").distinct()
-        # A batch that ran twice has stored its lines twice.
-        own = seen.join(touched, ["product_key", "customer_key"], "left_semi").dropDuplicates(["order_id", "line_no"])
+        # The session of a stream plans joins without their measured sizes; this one does not.
+        spark = ctx.spark
+        append_batch(batch, f"{seen_path}/arrived", batch_id, "is_header")
+        arrived = read_batches(spark, f"{seen_path}/arrived", arrived_ddl)
+        new = F.col("batch_id") == batch_id
+
+        def lines_of(which: Column) -> DataFrame:
+            return arrived.where(~F.col("is_header") & which).select(*[c for c in sold.columns if c != "is_header"]).join(prod, "product_id")
+
+        def headers_of(which: Column) -> DataFrame:
+            return arrived.where(F.col("is_header") & which).select("order_id", "customer_id", "order_date").join(cust, "customer_id")
+
+        joined = lines_of(new).join(headers_of(F.lit(True)), "order_id")
+        if batch_id:
+            joined = joined.unionByName(lines_of(~new).join(headers_of(new), "order_id"))
+        append_batch(joined.select(*spark.createDataFrame([], columns).columns), f"{seen_path}/joined", batch_id)
+        own = read_batches(spark, f"{seen_path}/joined", columns)
+        if batch_id:
+            touched = own.where(new).select("product_key", "customer_key").distinct()
+            own = own.join(touched, ["product_key", "customer_key"], "left_semi")
+        # A repeated line, or a batch that ran twice, has stored its lines twice.  Dealt by cell, they need no other shuffle.
+        own = own.repartition("product_key", "customer_key").dropDuplicates(["product_key", "customer_key", "order_id", "line_no"])
         append_batch(retail.sum_cells(own).withColumn("load_time", ts_literal(ctx.load_time)), out_path, batch_id)
 
-    writer = joined.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = both.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer
     q = writer.start()
     if available_now:

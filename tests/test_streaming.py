@@ -155,11 +155,11 @@ def test_streaming_retail_fact_resumes_and_equals_batch(spark, sf001, split_fold
     def run():
         headers = stream_source(spark, f"{scratch}/in", "order_headers", SOURCE_DDL["order_headers"], 1)
         lines = stream_source(spark, split_folder, "order_lines", SOURCE_DDL["order_lines"], 1)
-        facts.stream_retail_fact(ctx, headers, lines, f"{scratch}/out", f"{scratch}/seen", f"{scratch}/progress")
+        return facts.stream_retail_fact(ctx, headers, lines, f"{scratch}/out", f"{scratch}/seen", f"{scratch}/progress")
 
     for i, part in enumerate(header_files):
         pq.write_table(part, f"{scratch}/in/order_headers.parquet/part-{i}.parquet")
         if i != 1:  # the first run ends before most headers are there; the second goes on from it
-            run()
+            assert not run().lastProgress["stateOperators"]  # waiting rows are stored, not held in memory
     streamed, loaded = facts.read_retail_fact(spark, f"{scratch}/out"), retail.retail_fact(spark, sf001)
     assert sorted(map(str, streamed.collect())) == sorted(map(str, loaded.collect()))  # as text: some years are null
