@@ -2,7 +2,7 @@
 
 Texts are read as lower-case words, each followed by a space, and one end
 sign.  Every byte is spelled in yes-or-no steps, few for bytes that are common
-after the one before.  For each step, several predictors look up how it went
+after the two before it in the word.  For each step, several predictors look up how it went
 before in the whole collection after the same last bytes, the same start of the
 word, or the same word before; their log-odds are added with weights that depend
 on the place in the word and on which contexts are known.  A table of outcomes
@@ -27,7 +27,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.sources.locations import shared_root
@@ -41,6 +41,7 @@ STEP = 12.0  # log-odds are stored in steps of 1/12
 STRIDE = 8000  # steps after which the weights move while they are learned
 BLOCK_BYTES, TASK_BYTES, PIECE = 12 << 20, 1 << 30, 48 << 10
 PARTS = 64
+TREES = 640  # spellings learned: after each single byte, then after the most common pairs; else the last byte alone decides
 LEAD, END = b"\n" * 5, 10
 
 _M = np.uint64(0x9E3779B97F4A7C15)
@@ -89,17 +90,23 @@ def _tree(frequency: np.ndarray) -> list[list[tuple[int, int]]]:
 
 
 class Spelling:
-    """Steps that spell each byte value after each other one, from how often the two follow each other."""
+    """Steps that spell each byte value, from how often it follows each other one, and some pairs of them in a word."""
 
-    def __init__(self, frequency: np.ndarray):
+    def __init__(self, frequency: np.ndarray, after_pairs: dict[int, np.ndarray] | None = None):
         never = _tree(np.zeros(256))
-        ways = [way for after in frequency for way in (_tree(after) if after.any() else never)]
-        self.number = np.array([len(way) for way in ways], np.int64)
+        trees = [_tree(after) if after.any() else never for after in frequency]
+        self.tree = np.tile(np.arange(256), 256)
+        for pair, after in (after_pairs or {}).items():
+            self.tree[pair] = len(trees)
+            trees.append(_tree(after))
+        self.tree = self.tree.reshape(256, 256)
+        self.tree[END] = self.tree[32]  # texts start as words do
+        self.tree = self.tree.ravel() << 8
+        self.number = np.array([len(way) for tree in trees for way in tree], np.int64)
         self.first = np.cumsum(self.number) - self.number
-        nodes, went = np.array([step for way in ways for step in way], np.int16).T
-        self.went = went.astype(bool)
-        # The nodes nearest to the root, made last, get places of their own.
-        self.near = ((510 - nodes) % 64).astype(np.int64)
+        nodes, went = np.concatenate([np.array([step for way in tree for step in way], np.int16) for tree in trees]).T
+        # The nodes nearest to the root, made last, get places of their own.  The lowest bit is the turn.
+        self.steps = ((510 - nodes) % 64 << 1 | went).astype(np.uint8)
 
 
 @dataclass
@@ -112,37 +119,41 @@ class Steps:
     first_of_byte: np.ndarray
 
 
-def read_steps(data: np.ndarray, scored: np.ndarray, spelling: Spelling) -> Steps:
-    """The steps of the bytes of ``data`` at the places ``scored``; the first five bytes are context only."""
+def read_steps(data: np.ndarray, scored: np.ndarray, spelling: Spelling, by_outcome: bool = False) -> Steps:
+    """The steps of the bytes of ``data`` at the places ``scored``; the first five bytes are context only.
+
+    With ``by_outcome`` each table has two places for a step, first for no, then for yes.
+    """
     n = len(data)
     wide = data.astype(np.uint64)
-    ends = np.flatnonzero((data == 32) | (data == END))
-    starts = np.concatenate([[0], ends + 1])
-    word = np.zeros(n + 1, np.int64)
-    word[starts[1:]] = 1
-    word = np.cumsum(word[:-1])
+    starts = np.concatenate([[0], np.flatnonzero((data == 32) | (data == END)) + 1])
+    lengths = np.diff(starts, append=n)
+    begin = np.repeat(starts, lengths)
     total = np.concatenate([[np.uint64(0)], np.cumsum((wide + np.uint64(1)) * _UP[:n])])
-    begin = starts[word]
-    so_far = (total[:-1] - total[begin]) * _DOWN[begin]
-    whole = np.concatenate([[np.uint64(0)], (total[ends] - total[starts[:-1]]) * _DOWN[starts[:-1]]])
-    two = wide[scored - 1] | wide[scored - 2] << np.uint64(8)
-    so_far = _mixed(so_far[scored] + _M)
-    four = two | wide[scored - 3] << np.uint64(16) | wide[scored - 4] << np.uint64(24)
-    contexts = [two, four, so_far, so_far + _mixed(whole[word[scored]]) * _M]
-
-    values = data[scored - 1].astype(np.int64) << 8 | data[scored]
-    number = spelling.number[values]
-    of = np.repeat(np.arange(len(scored)), number)
+    so_far = _mixed((total[:-1] - total[begin]) * _DOWN[begin] + _M)
+    whole = _mixed(np.concatenate([[np.uint64(0)], np.diff(total[starts]) * _DOWN[starts[:-1]]])) * _M
+    # The bytes before each one; those at the very start are never scored.
+    two, four = np.zeros((2, n), np.uint64)
+    two[2:] = wide[1:-1] | wide[:-2] << np.uint64(8)
+    four[4:] = two[4:] | two[2:-2] << np.uint64(16)
+    contexts = [two * _M, four * _M, so_far, (so_far + np.repeat(whole, lengths)) * _M]
+
+    values = spelling.tree[two.view(np.int64)] | data
+    number = np.zeros(n, np.int64)
+    number[scored] = spelling.number[values[scored]]  # no steps for context
     first = np.cumsum(number) - number
-    step = np.arange(len(of)) + (spelling.first[values] - first)[of]
-    near = spelling.near[step]
+    of = np.repeat(np.arange(n), number)
+    step = spelling.steps[np.arange(len(of)) + (spelling.first[values] - first)[of]]
+    went = (step & 1).astype(bool)
+    near = (step if by_outcome else step >> 1).astype(np.int64)
     slots = []
-    for k, (context, bits) in enumerate(zip(contexts, TABLE_BITS, strict=True)):
+    for context, bits in zip(contexts, TABLE_BITS, strict=True):
         # All steps of a byte are looked up close together, which is what takes the time.
-        own = (_mixed((context + np.uint64(k + 1)) * _M) >> np.uint64(64 - bits)).astype(np.int64)[of]
+        own = (context >> np.uint64(64 - bits)).view(np.int64)
+        own = (own << 1 if by_outcome else own)[of]
         own ^= near
         slots.append(own)
-    return Steps(slots, spelling.went[step], np.minimum(scored - begin[scored], PLACES - 1)[of], first)
+    return Steps(slots, went, np.minimum(np.arange(n) - begin, PLACES - 1).astype(np.uint8)[of], first[scored])
 
 
 def pieces(texts: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -175,9 +186,8 @@ def count_steps(batches: Iterator[list[bytes]], spelling: Spelling) -> np.ndarra
     counts = np.zeros(2 * OFFSETS[-1], np.uint32)
     for texts in batches:
         for data, scored in pieces(texts):
-            steps = read_steps(data, scored, spelling)
-            for k, slots in enumerate(steps.slots):
-                np.add.at(counts[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]], slots << 1 | steps.went, np.uint32(1))
+            for k, slots in enumerate(read_steps(data, scored, spelling, by_outcome=True).slots):
+                np.add.at(counts[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]], slots, np.uint32(1))
     return counts.reshape(-1, 2)
 
 
@@ -205,7 +215,7 @@ class Model:
     corrections: np.ndarray
 
     def gates(self, steps: Steps, seen: list[np.ndarray]) -> np.ndarray:
-        return steps.place * 4 + (seen[2] == 0) * 2 + (seen[3] == 0)
+        return (steps.place << 2 | (seen[2] == 0).view(np.uint8) << 1 | (seen[3] == 0)).astype(np.int64)
 
     def mixed(self, gate: np.ndarray, seen: list[np.ndarray]) -> np.ndarray:
         out = self.weights[-1][gate]
@@ -224,7 +234,8 @@ class Model:
         mixed = self.mixed(gate, seen)
         mixed = (mixed + self.corrections[self.bins(gate, mixed)]) * np.float32(0.5)
         lost = np.log(1 + np.exp(mixed * (1 - 2 * steps.went.astype(np.float32))))
-        return np.add.reduceat(lost, steps.first_of_byte) / np.float32(math.log(2))
+        before = np.concatenate([[0.0], np.cumsum(lost, dtype=np.float64)])
+        return np.diff(before[steps.first_of_byte], append=before[-1]) / math.log(2)
 
     def learn(self, batches: Iterable[list[bytes]]) -> np.ndarray:
         """What texts teach about weights and corrections, as sums that add up over the parts of a collection.
@@ -234,8 +245,8 @@ class Model:
         started, self.weights = self.weights, self.weights.copy()
         number, outcomes = np.zeros(GATES), np.zeros(2 * GATES * BINS)
         for data, scored in (p for texts in batches for p in pieces(texts)):
-            steps = read_steps(data, scored, self.spelling)
-            seen = [self.tables[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]][slots << 1 | steps.went] for k, slots in enumerate(steps.slots)]
+            steps = read_steps(data, scored, self.spelling, by_outcome=True)
+            seen = [self.tables[2 * OFFSETS[k] : 2 * OFFSETS[k + 1]][slots] for k, slots in enumerate(steps.slots)]
             gates = self.gates(steps, seen)
             for at in range(0, len(gates), STRIDE):
                 some = slice(at, at + STRIDE)
@@ -305,9 +316,43 @@ def _unpacked(data: bytes | pa.Buffer) -> np.ndarray:
     return np.ascontiguousarray(np.frombuffer(data, np.uint8).reshape(4, -1).T).view("<u4").ravel()
 
 
-def train(docs: DataFrame, frequency: np.ndarray, text_bytes: int) -> Model:
-    """Count the steps of all training ``docs`` in parallel, then tune the mix on all of them."""
-    spelling = Spelling(frequency)
+def _followers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often each byte of words follows the one before (``before`` is below 256) and, within a word, the two before."""
+    for batch in batches:
+        # Every word follows a space.
+        words = [b" " + w for w in batch["word"].to_pylist()]
+        sizes = np.array([len(w) for w in words])
+        data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
+        seen = np.repeat(batch["c"].to_numpy().astype(float), sizes)
+        place = np.arange(len(data)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        for length in (1, 2):
+            at = np.flatnonzero(place >= length)
+            before = data[at - 1] if length == 1 else (data[at - 2] + 1) << 8 | data[at - 1]
+            found, which = np.unique(before << 8 | data[at], return_inverse=True)
+            n = np.bincount(which, seen[at]).astype(np.int64)
+            yield pa.RecordBatch.from_pydict({"before": (found >> 8).astype(np.int32), "next": (found & 255).astype(np.int32), "n": n})
+
+
+def learn_spelling(counts: DataFrame) -> Spelling:
+    """Short spellings for what is common in words (``word``) that occur ``c`` times."""
+    pairs = counts.select("word", "c").mapInArrow(_followers, "before int, next int, n long").groupBy("before", "next").agg(F.sum("n").alias("n"))
+    after = pairs.groupBy("before").agg(F.sum("n").alias("n"), F.collect_list(F.struct("next", "n")).alias("next"))
+    frequency, after_pairs = np.zeros((256, 256)), {}
+    # Each has 256 followers at most.
+    for row in after.orderBy(F.col("before") >= 256, F.desc("n"), "before").limit(TREES).collect():
+        own = frequency[row["before"]] if row["before"] < 256 else after_pairs.setdefault(row["before"] - 256, np.zeros(256))
+        for value, n in row["next"]:
+            own[value] = n
+    frequency[END] = frequency[32]  # texts start as words do
+    return Spelling(frequency, after_pairs)
+
+
+def train(docs: DataFrame, spelling: Spelling | np.ndarray, text_bytes: int) -> Model:
+    """Count the steps of all training ``docs`` in parallel, then tune the mix on all of them.
+
+    Instead of a spelling, the number of times that each byte value follows each other one will do.
+    """
+    spelling = spelling if isinstance(spelling, Spelling) else Spelling(spelling)
     spark = docs.sparkSession
     part = -(-int(OFFSETS[-1]) // PARTS)
 
@@ -386,29 +431,14 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
     blocks = max(1, math.ceil(size / block_bytes))
     texts = docs.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(blocks)).cast("int")).groupBy("block")
 
-    # One row for each block and word, however common the word is.
-    held = texts.applyInArrow(_block_words, "block int, word binary, n long").checkpoint()
-    counts = held.groupBy("word").agg(F.sum("n").alias("c"), F.count(F.lit(1)).alias("blocks")).where(F.col("c") > 0).checkpoint()
-
-    def pairs_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(1 << 16)
-        for batch in batches:
-            # Every word follows a space.
-            words = [b" " + w for w in batch["word"].to_pylist()]
-            own = np.repeat(batch["c"].to_numpy().astype(float), [len(w) for w in words])
-            data = np.frombuffer(b"".join(words), np.uint8).astype(np.int64)
-            own[np.cumsum([len(w) for w in words[:-1]], dtype=np.int64)] = 0  # not a pair within one word
-            seen += np.bincount(data[:-1] << 8 | data[1:], own[1:], minlength=1 << 16)
-        yield pa.RecordBatch.from_pydict({"pair": np.arange(1 << 16, dtype=np.int32), "n": seen.astype(np.int64)})
-
+    # One row for each block and word, however common the word is, with the word's count in all blocks.
+    same = Window.partitionBy("word")
+    held = texts.applyInArrow(_block_words, "block int, word binary, n long").select(
+        "block", "word", F.sum("n").over(same).alias("c"), F.count(F.lit(1)).over(same).alias("blocks"), F.min("block").over(same).alias("first"),
+    ).where(F.col("c") > 0).checkpoint()
+    counts = held.where(F.col("block") == F.col("first"))
     total, distinct = counts.agg(F.coalesce(F.sum("c"), F.lit(0)), F.count(F.lit(1))).first()
-    frequency = np.zeros(1 << 16)
-    pairs = counts.mapInArrow(pairs_of, "pair int, n long").where("n > 0").groupBy("pair").agg(F.sum("n").alias("n"))
-    for row in pairs.collect():  # one row at most for each pair of byte values
-        frequency[row["pair"]] = row["n"]
-    frequency = frequency.reshape(256, 256)
-    frequency[END] = frequency[32]  # texts start as words do
-    shared = spark.sparkContext.broadcast(train(docs, frequency, size))
+    shared = spark.sparkContext.broadcast(train(docs, learn_spelling(counts), size))
 
     def judge(key: tuple, table: pa.Table, words_seen: pa.Table) -> pa.Table:
         own = _texts(table)
@@ -434,7 +464,7 @@ def score_texts(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
             "bits_per_byte": pa.array(-score * math.log2(10) / np.maximum(length, 1)),
         })
 
-    asked = held.select("block", "word").join(counts.where("blocks > 1").select("word", "c"), "word").groupBy("block")
+    asked = held.where("blocks > 1").select("block", "word", "c").groupBy("block")
     return texts.cogroup(asked).applyInArrow(
         judge,
         "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double, bits_per_byte double",

@@ -101,3 +101,17 @@ def test_what_parts_of_a_collection_teach_adds_up(model):
     sums = sum(learner.learn([[t]]) for t in texts)
     numbers, outcomes = np.split(sums[model.weights.size :], [lm.GATES])
     assert numbers.sum() == outcomes.sum() == steps
+
+
+def test_common_bytes_take_fewer_steps_after_the_pair_before(spark):
+    words = [("queen ", 50_000), ("quiet ", 1_000), ("been ", 50_000), ("bat ", 50_000), ("\n", 9_000)]  # made up for the test
+    counts = spark.createDataFrame([(w.encode(), n) for w, n in words], "word binary, c long")
+    spelling = lm.learn_spelling(counts)
+    frequency = np.zeros((256, 256))
+    for word, n in words:
+        for a, b in zip(" " + word, word, strict=False):
+            frequency[ord(a), ord(b)] += n
+    frequency[lm.END] = frequency[32]
+    data = [lm.normalised("queen been bat")]
+    short, plain = ([len(lm.read_steps(*p, s).went) for p in lm.pieces(data)] for s in (spelling, lm.Spelling(frequency)))
+    assert sum(short) < sum(plain)
